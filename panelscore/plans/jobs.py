@@ -17,6 +17,7 @@ from panelscore.plans.end_to_end import run_scoring_job
 from panelscore.plans.pipeline import PanelInputs, ScoringPlan
 from panelscore.sources.store import TableStore, new_run_id, work_root
 from panelscore.sources.tables import read_table, table_path
+from panelscore.streaming.revisions import RevisionStream
 
 # Default moment for panel_as_of: the middle of the feed's release period.
 DEFAULT_AS_OF = "2025-06-30 23:59:59"
@@ -391,7 +392,12 @@ def panel_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_score_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores recomputed over the revised panel; stores the revised normalized and scores tables."""
+    """Scores recomputed over the revised panel; stores the revised normalized and scores tables.
+
+    Revised values can lie far outside an indicator's baseline range, so a
+    score that does not fit +-999.99 is stored as NULL (and reported) rather
+    than stopping the refresh.
+    """
     plan = _plan(spark, tables_dir)
     revised = revisions.apply_panel_revisions(plan.long, _feed(spark, tables_dir), plan.inputs.series_meta)
     out = work_root(spark, "panelscore-jobs", hashlib.sha1(tables_dir.encode()).hexdigest()[:10], "refresh")
@@ -402,10 +408,48 @@ def incremental_score_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
         table_path(tables_dir, "direction_overrides"),
         out,
         long=revised,
+        on_overflow="null",
     )
     return result.scores
 
 
+def _revision_stream(spark: SparkSession, tables_dir: str, after_merge=None) -> RevisionStream:
+    root = work_root(spark, "panelscore-jobs", hashlib.sha1(tables_dir.encode()).hexdigest()[:10], "stream")
+    return RevisionStream(spark, table_path(tables_dir, "panel_revisions"), root, after_merge=after_merge)
+
+
+def stream_panel_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the feed as a stream (resuming saved progress) and return the revised long panel."""
+    plan = _plan(spark, tables_dir)
+    stream = _revision_stream(spark, tables_dir)
+    stream.run_available()
+    return stream.revised_long(plan.long, plan.inputs.series_meta)
+
+
+def stream_scores_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the feed as a stream; after every merged batch the stored scores are refreshed."""
+    plan = _plan(spark, tables_dir)
+
+    def refresh(stream: RevisionStream, batch_run: str) -> None:
+        run_scoring_job(
+            spark,
+            table_path(tables_dir, "panel_raw"),
+            table_path(tables_dir, "series_meta"),
+            table_path(tables_dir, "direction_overrides"),
+            f"{stream.state_root}/scores_tables",
+            run_id=batch_run,
+            long=stream.revised_long(plan.long, plan.inputs.series_meta),
+            on_overflow="null",
+        )
+
+    stream = _revision_stream(spark, tables_dir, after_merge=refresh)
+    stream.run_available()
+    store = TableStore(spark, f"{stream.state_root}/scores_tables")
+    if not store.exists("scores"):
+        refresh(stream, "b000000000000")
+    return store.read("scores")
+
+
 def revision_release_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.revision_release_summary(_feed(spark, tables_dir))
 

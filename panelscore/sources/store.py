@@ -51,6 +51,16 @@ class TableStore:
             done = [n for n in done if n.startswith(f"{run_id}-")]
         return f"{self.root}/{name}/{done[-1]}" if done else None
 
+    def read_all(self, name: str, schema) -> DataFrame:
+        """Union of every run's finished attempt (one per run id): an append-only table."""
+        latest: dict[str, str] = {}
+        for attempt in self._attempts(name):
+            latest[attempt.rsplit("-", 1)[0]] = attempt
+        paths = [f"{self.root}/{name}/{a}" for a in sorted(latest.values())]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 

@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelscore.operators import analytics, classify, keys, normalize, profile, report, reshape, revisions, score
+from panelscore.operators import analytics, classify, direction_model, keys, normalize, profile, report, reshape, revisions, score
 from panelscore.plans.end_to_end import run_scoring_job
 from panelscore.plans.pipeline import PanelInputs, ScoringPlan
 from panelscore.sources.store import TableStore, new_run_id, work_root
@@ -128,6 +128,12 @@ def build_directionality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.publish("direction", classify.apply_overrides(units, inputs.direction_overrides), run)
 
 
+def direction_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned direction per indicator from its text, flagging disagreements with the rules."""
+    inputs = PanelInputs.from_folder(spark, tables_dir)
+    return direction_model.direction_classifier(inputs.series_meta, inputs.direction_overrides)
+
+
 def override_match_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = PanelInputs.from_folder(spark, tables_dir)
     return classify.count_overrides(classify.direction_from_units(inputs.series_meta), inputs.direction_overrides)

@@ -18,6 +18,9 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 _INF = float("inf")
 
+# White space removed around a cell before it is read.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -25,7 +28,7 @@ def _col(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c) -> Column:
@@ -35,10 +38,15 @@ def is_blank(c) -> Column:
 
 
 def parse_number(c) -> Column:
-    """The cell as a finite double, or NULL when blank or unreadable."""
+    """The cell as a finite double, or NULL when blank or unreadable.
+
+    Written so the trimmed text and the cast appear only in the condition and
+    once in the result; Spark's common-subexpression elimination then trims,
+    matches and casts each cell exactly once.
+    """
     s = strip_ws(_col(c))
-    v = F.when(s.rlike(NUMBER_PATTERN), s.cast("double"))
-    return F.when(F.abs(v) < F.lit(_INF), v)
+    v = s.try_cast("double")
+    return F.when(s.rlike(NUMBER_PATTERN) & (F.abs(v) < F.lit(_INF)), v)
 
 
 def is_readable(c) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.config import FIRST_YEAR, HEADER_LABEL, ID_COLUMNS, YEARS
-from panelscore.functions.numeric import is_blank, is_unreadable, parse_number
+from panelscore.functions.numeric import is_unreadable, parse_number
 
 HEADER_CODE_LABEL = "Country Code"
 
@@ -74,9 +74,22 @@ def unpivot_cells(wide: DataFrame, years: Iterable[int] | None = None, ids: Sequ
 
 
 def long_panel(wide: DataFrame, years: Iterable[int] | None = None, ids: Sequence[str] = ID_COLUMNS) -> DataFrame:
-    """Readable cells as (identifiers, Year int, Value double); blank and bad cells give no row."""
-    cells = unpivot_cells(wide, years, ids)
-    return cells.select(*ids, "Year", parse_number("Raw_Text").alias("Value")).filter(F.col("Value").isNotNull())
+    """Readable cells as (identifiers, Year int, Value double); blank and bad cells give no row.
+
+    Each row's cells are parsed once into an array of (Year, Value) structs,
+    the missing ones are dropped inside the array, and the rest are exploded.
+    A filter after an unpivot would be pushed under the parsing projection and
+    parse every cell twice.
+    """
+    cols = year_columns(wide, YEARS if years is None else years)
+    cells = F.array(
+        *[
+            F.struct(F.lit(int(c.strip("[]"))).alias("Year"), parse_number(F.col(f"`{c}`")).alias("Value"))
+            for c in cols
+        ]
+    )
+    present = F.filter(cells, lambda cell: cell["Value"].isNotNull())
+    return wide.select(*ids, F.inline(present))
 
 
 def quarantine_cells(wide: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
@@ -93,8 +106,3 @@ def filter_years(long: DataFrame, lo: int | None = None, hi: int | None = None,
     if hi is not None:
         out = out.filter(F.col(col) <= hi)
     return out
-
-
-def blank_cell(c) -> F.Column:
-    """Re-exported for profiles: a NULL, empty or white-space-only cell."""
-    return is_blank(c)

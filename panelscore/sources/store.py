@@ -82,9 +82,8 @@ class TableStore:
         """Write df as a new version of table name and return the version read back.
 
         With a run_id whose version already finished, nothing is recomputed.
-        partition_by makes one subfolder per value; cluster_by hash-partitions
-        the rows first so each key's rows land in few files; sort_within orders
-        rows inside each file (tight Parquet min/max statistics for the keys).
+        partition_by makes one subfolder per value; cluster_by groups each
+        key's rows into few files; sort_within orders rows inside each file.
         """
         run_id = run_id or new_run_id()
         done = self.current_path(name, run_id)
@@ -92,12 +91,13 @@ class TableStore:
             return self._read_back(done, df, partition_by)
         path = f"{self.root}/{name}/{run_id}-{uuid.uuid4().hex[:8]}"
         out = df
-        if cluster_by:
-            out = out.repartition(*cluster_by)
-        elif partition_by:
-            out = out.repartition(*partition_by)
-        if sort_within:
-            out = out.sortWithinPartitions(*partition_by, *sort_within)
+        layout = [*cluster_by, *partition_by, *[c for c in sort_within if c not in cluster_by]]
+        if layout:
+            # Range partitioning balances tasks by sampling (a hot year or entity is
+            # split over several tasks) and gives each task a contiguous key range,
+            # so every file holds few partition values and tight min/max statistics.
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            out = out.repartitionByRange(n, *layout).sortWithinPartitions(*layout)
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

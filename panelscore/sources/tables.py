@@ -76,9 +76,35 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+# Inputs smaller than this are spread over all cores after the scan.
+SPREAD_BELOW_BYTES = 256 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under path, from the file system (no data is read)."""
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def spread_if_small(spark: SparkSession, df: DataFrame, path: str, below: int = SPREAD_BELOW_BYTES) -> DataFrame:
+    """Round-robin a small input over all cores.
+
+    A small file is often a single Parquet row group, which Spark scans in one
+    task, leaving the parsing and reshaping that follow to one core. Large
+    inputs have many row groups and keep their scan splits (no shuffle added).
+    """
+    if input_bytes(spark, path) < below:
+        return df.repartition(spark.sparkContext.defaultParallelism)
+    return df
+
+
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
     """One of the panel's input tables from a folder holding <name>.parquet."""
-    return read_parquet(spark, table_path(base, name), SCHEMAS[name])
+    path = table_path(base, name)
+    df = read_parquet(spark, path, SCHEMAS[name])
+    return spread_if_small(spark, df, path) if spread and name in ("panel_raw", "panel_revisions") else df
 
 
 def read_wide_csv(spark: SparkSession, path: str, n_cols: int = WIDE_COLUMNS) -> DataFrame:

@@ -35,3 +35,23 @@ def assert_empty(violations: DataFrame, what: str) -> None:
     first = violations.limit(1).collect()
     if first:
         raise KeyViolationError(f"{what}: key violation, for example {first[0].asDict()}")
+
+
+def conform_schema(df: DataFrame, schema, max_lengths: dict[str, int] | None = None) -> DataFrame:
+    """Rows coerced to a declared schema; a value that does not fit stops the job.
+
+    Casts run under ANSI rules, so an overflowing number or a malformed value
+    raises instead of turning into NULL. Strings longer than their declared
+    limit in max_lengths raise as well (limits count characters, not bytes).
+    """
+    max_lengths = max_lengths or {}
+    cols = []
+    for field in schema.fields:
+        c = F.col(f"`{field.name}`")
+        if field.name in max_lengths:
+            limit = max_lengths[field.name]
+            c = F.when(
+                F.length(c) > limit, F.raise_error(F.lit(f"{field.name} longer than {limit} characters"))
+            ).otherwise(c)
+        cols.append(c.cast(field.dataType).alias(field.name))
+    return df.select(*cols)

@@ -289,11 +289,13 @@ def direction_from_correlation(long: DataFrame, reference: str, lo: int = 2020,
     xs, rs = F.when(both, F.col("_x")), F.when(both, F.col("_r"))
     agg = pairs.groupBy("Indicator_Code").agg(
         F.count(rs).alias("n_pairs"),
-        F.corr(xs, rs).alias("_corr"),
+        F.covar_pop(xs, rs).alias("_cov"),
         F.var_pop(xs).alias("_vx"),
         F.var_pop(rs).alias("_vr"),
     )
-    corr = F.when((F.col("n_pairs") >= 3) & (F.col("_vx") > 0) & (F.col("_vr") > 0), F.col("_corr"))
+    # Pearson r from population moments; the guard keeps constant sides from dividing by zero.
+    ok = (F.col("n_pairs") >= 3) & (F.col("_vx") > 0) & (F.col("_vr") > 0)
+    corr = F.when(ok, F.col("_cov") / F.sqrt(F.col("_vx") * F.col("_vr")))
     out = agg.select("Indicator_Code", "n_pairs", corr.alias("corr"))
     suggested = F.when(F.col("corr") >= 0, "Higher_Better").when(F.col("corr") < 0, "Lower_Better")
     return out.withColumn("suggested", suggested)

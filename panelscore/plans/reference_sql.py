@@ -108,6 +108,32 @@ CTES = {
          CASE WHEN b = 1 THEN 'High' WHEN b IN (2, 3, 4) THEN 'Medium' WHEN b = 5 THEN 'Low' END AS ESG_Tier,
          ne AS E_Indicator_Count, ns AS S_Indicator_Count, ng AS G_Indicator_Count
   FROM tiered)""",
+    "win": f"""win AS (
+  SELECT Country_Code, Indicator_Code, Year, num FROM (
+    SELECT *, row_number() OVER (PARTITION BY Country_Code, Indicator_Code, Year
+                                 ORDER BY released_at DESC, Value IS NOT NULL DESC, num DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT Country_Code, Indicator_Code, Year, Value, released_at,
+                 TRY_CAST(regexp_replace(Value, '^\\s+|\\s+$', '', 'g') AS DOUBLE) AS num
+          FROM panel_revisions
+          WHERE released_at <= {{as_of}}
+            AND (Value IS NULL OR (regexp_full_match(regexp_replace(Value, '^\\s+|\\s+$', '', 'g'), '{NUM_RE}')
+                 AND isfinite(TRY_CAST(regexp_replace(Value, '^\\s+|\\s+$', '', 'g') AS DOUBLE))))))
+  WHERE rn = 1)""",
+    "revised": """revised AS (
+  SELECT Country_Name, Country_Code, Indicator_Name, Indicator_Code, Year, Value FROM long l
+  WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.Country_Code = l.Country_Code
+                    AND w.Indicator_Code = l.Indicator_Code AND w.Year = l.Year)
+  UNION ALL
+  SELECT en.Country_Name, w.Country_Code, coalesce(inn.nm, sm.Indicator_Name) AS Indicator_Name, w.Indicator_Code,
+         w.Year, w.num AS Value
+  FROM win w
+  LEFT JOIN (SELECT Country_Code, min(Country_Name) AS Country_Name FROM long GROUP BY 1) en
+         ON en.Country_Code = w.Country_Code
+  LEFT JOIN (SELECT Indicator_Code, min(Indicator_Name) AS nm FROM long GROUP BY 1) inn
+         ON inn.Indicator_Code = w.Indicator_Code
+  LEFT JOIN (SELECT Series_Code, Indicator_Name FROM series_meta WHERE Series_Code IS NOT NULL) sm
+         ON sm.Series_Code = w.Indicator_Code
+  WHERE w.num IS NOT NULL)""",
 }
 
 ORDER = list(CTES)
@@ -126,6 +152,8 @@ DEPENDS = {
     "pm": ["means"],
     "tiered": ["pm"],
     "scores": ["tiered"],
+    "win": [],
+    "revised": ["long", "win"],
 }
 
 
@@ -398,6 +426,121 @@ STATEMENTS = {
     ),
 }
 
+PILLAR_UNION = (
+    "SELECT Year, 'E' AS pillar, Country_Code, Country_Name, E_Score AS score FROM scores UNION ALL "
+    "SELECT Year, 'S', Country_Code, Country_Name, S_Score FROM scores UNION ALL "
+    "SELECT Year, 'G', Country_Code, Country_Name, G_Score FROM scores"
+)
+TOP_INDICATOR = (
+    "(SELECT Indicator_Code FROM long WHERE Year >= 2000 GROUP BY Indicator_Code "
+    "ORDER BY count(*) DESC, Indicator_Code LIMIT 1)"
+)
+FEED_COLS = "Country_Code, Indicator_Code, Year, Value, released_at, release_id, source"
+
+STATEMENTS.update(
+    {
+        "pillar_year_trend": (
+            ["scores"],
+            "SELECT Year, pillar, count(score) AS entity_count, avg(CAST(score AS DOUBLE)) AS avg_score, "
+            "min(CAST(score AS DOUBLE)) AS min_score, max(CAST(score AS DOUBLE)) AS max_score FROM ("
+            + PILLAR_UNION
+            + " UNION ALL SELECT Year, 'ESG', Country_Code, Country_Name, ESG_Score FROM scores) GROUP BY Year, pillar",
+        ),
+        "top_movers": (
+            ["scores"],
+            "SELECT Year, direction, rank, Country_Code, ESG_Change, prev_year FROM ("
+            "SELECT *, CAST(row_number() OVER (PARTITION BY Year, direction ORDER BY abs(ESG_Change) DESC, Country_Code) "
+            "AS INTEGER) AS rank FROM (SELECT *, CASE WHEN ESG_Change > 0 THEN 'up' ELSE 'down' END AS direction FROM ("
+            "SELECT Country_Code, Year, CAST(ESG_Score - lag(ESG_Score) OVER w AS DECIMAL(6,2)) AS ESG_Change, "
+            "lag(Year) OVER w AS prev_year FROM scores WINDOW w AS (PARTITION BY Country_Code ORDER BY Year)) "
+            "WHERE ESG_Change IS NOT NULL AND ESG_Change <> 0)) WHERE rank <= 10",
+        ),
+        "score_drivers": (
+            ["normalized"],
+            "SELECT Country_Code, Year, Indicator_Code, ESG_Category, score, pillar_mean, score - pillar_mean AS deviation "
+            "FROM (SELECT *, CAST((sum(s) OVER w * 10000) // sum(n) OVER w AS DOUBLE) / 1e6 AS pillar_mean FROM ("
+            "SELECT Country_Code, Year, Indicator_Code, ESG_Category, avg(CAST(Normalized_Score AS DOUBLE)) AS score, "
+            "sum(cents) AS s, count(cents) AS n FROM normalized WHERE ESG_Category IN ('E', 'S', 'G') "
+            "AND cents IS NOT NULL GROUP BY ALL) WINDOW w AS (PARTITION BY Country_Code, Year, ESG_Category))",
+        ),
+        "indicator_trend_slope": (
+            ["long"],
+            "SELECT Country_Code, Indicator_Code, count(*) AS n_years, CASE WHEN count(*) >= 2 AND var_pop(Year) > 0 "
+            "THEN covar_pop(y, Year) / var_pop(Year) END AS slope, min(Year) AS first_year, max(Year) AS last_year "
+            "FROM (SELECT Country_Code, Indicator_Code, Year, avg(Value) AS y FROM long WHERE Year BETWEEN 2000 AND 2025 "
+            "GROUP BY ALL) GROUP BY ALL",
+        ),
+        "direction_from_correlation": (
+            ["long"],
+            "SELECT Indicator_Code, n_pairs, c AS corr, CASE WHEN c >= 0 THEN 'Higher_Better' WHEN c < 0 "
+            "THEN 'Lower_Better' END AS suggested FROM (SELECT x.Indicator_Code, count(r.rx) AS n_pairs, "
+            "CASE WHEN count(r.rx) >= 3 AND var_pop(CASE WHEN r.rx IS NOT NULL THEN x.x END) > 0 AND var_pop(r.rx) > 0 "
+            "THEN corr(x.x, r.rx) END AS c FROM (SELECT Country_Code, Year, Indicator_Code, avg(Value) AS x FROM long "
+            "WHERE Year BETWEEN 2020 AND 2025 GROUP BY ALL) x LEFT JOIN (SELECT Country_Code, Year, avg(Value) AS rx "
+            f"FROM long WHERE Year BETWEEN 2020 AND 2025 AND Indicator_Code = {TOP_INDICATOR} GROUP BY ALL) r "
+            f"ON x.Country_Code = r.Country_Code AND x.Year = r.Year WHERE x.Indicator_Code <> {TOP_INDICATOR} "
+            "GROUP BY x.Indicator_Code)",
+        ),
+        "apply_panel_revisions": (["revised"], f"SELECT {LONG_COLS} FROM revised"),
+        "stream_panel_revisions": (["revised"], f"SELECT {LONG_COLS} FROM revised"),
+        "panel_as_of": (["revised"], f"SELECT {LONG_COLS} FROM revised"),
+        "revision_quarantine": (
+            [],
+            f"SELECT DISTINCT {FEED_COLS} FROM panel_revisions WHERE Value IS NOT NULL AND NOT coalesce("
+            f"regexp_full_match(regexp_replace(Value, '^\\s+|\\s+$', '', 'g'), '{NUM_RE}') AND "
+            "isfinite(TRY_CAST(regexp_replace(Value, '^\\s+|\\s+$', '', 'g') AS DOUBLE)), false)",
+        ),
+        "revision_conflicts": (
+            [],
+            "SELECT Country_Code, Indicator_Code, Year, released_at, count(*) AS value_count, "
+            "array_to_string(list_sort(list(Value) FILTER (WHERE Value IS NOT NULL)), ', ') AS values, "
+            "bool_or(Value IS NULL) AS has_withdrawal FROM (SELECT DISTINCT Country_Code, Indicator_Code, Year, "
+            "released_at, Value FROM panel_revisions) GROUP BY ALL HAVING count(*) > 1",
+        ),
+        "indicator_catalog": (
+            ["long", "lookup", "direction"],
+            "SELECT s.Series_Code AS Indicator_Code, s.Indicator_Name, s.Topic, s.Unit_of_measure AS Unit, "
+            "k.ESG_Category, d.Directionality, s.Series_Code IN (SELECT Indicator_Code FROM direction_overrides) "
+            "AS overridden, coalesce(nc.n, 0) AS note_count, coalesce(u.e, 0) AS entity_count, "
+            "coalesce(u.r, 0) AS row_count FROM series_meta s "
+            "LEFT JOIN lookup k ON k.Indicator_Code = s.Series_Code "
+            "LEFT JOIN direction d ON d.Indicator_Code = s.Series_Code "
+            "LEFT JOIN (SELECT SeriesCode, count(*) AS n FROM series_notes GROUP BY 1) nc ON nc.SeriesCode = s.Series_Code "
+            "LEFT JOIN (SELECT Indicator_Code, count(DISTINCT Country_Code) AS e, count(*) AS r FROM long GROUP BY 1) u "
+            "ON u.Indicator_Code = s.Series_Code",
+        ),
+        "type_conformance_report": (
+            ["scored"],
+            "SELECT * FROM (SELECT 'code_length' AS \"check\", Country_Code, Indicator_Code, Year FROM scored "
+            "WHERE length(Indicator_Code) > 50 OR length(Country_Code) > 10 UNION ALL "
+            "SELECT 'name_length', Country_Code, Indicator_Code, Year FROM scored WHERE length(Country_Name) > 100 "
+            "UNION ALL SELECT 'value_overflow', Country_Code, Indicator_Code, Year FROM scored WHERE abs(Value) >= 1e12 "
+            "UNION ALL SELECT 'score_overflow', Country_Code, Indicator_Code, Year FROM scored WHERE abs(cents) > 99999)",
+        ),
+        "publish_dashboard_views": (
+            ["scores"],
+            "SELECT 'scores_detailed_view' AS view_name, count(*) AS row_count FROM scores UNION ALL "
+            "SELECT 'normalized_detail_view', count(*) FROM normalized",
+        ),
+        "normalized_scores_clamped": (
+            ["long", "ctx"],
+            "SELECT r.Indicator_Code, r.Country_Name, r.Country_Code, r.Year, CAST(r.Value AS DECIMAL(18,6)) AS Value, "
+            "c.ESG_Category, CAST(c.mn AS DECIMAL(18,6)) AS Min_Value, CAST(c.mx AS DECIMAL(18,6)) AS Max_Value, "
+            "c.Directionality, CAST(CAST(CASE WHEN r.Value IS NULL THEN NULL WHEN c.mn = c.mx THEN 5000 "
+            "WHEN c.Directionality = 'Higher_Better' THEN CAST(floor(least(greatest((r.Value - c.mn) / (c.mx - c.mn) * 100, "
+            "0.0), 100.0) * 100 + 0.5) AS BIGINT) WHEN c.Directionality = 'Lower_Better' THEN CAST(floor(least(greatest("
+            "(c.mx - r.Value) / (c.mx - c.mn) * 100, 0.0), 100.0) * 100 + 0.5) AS BIGINT) END AS DECIMAL(18,2)) * 0.01 "
+            "AS DECIMAL(5,2)) AS Normalized_Score FROM long r JOIN ctx c ON r.Indicator_Code = c.Indicator_Code "
+            "WHERE r.Year >= 2000",
+        ),
+    }
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over views named after the input tables."""
-    return {name: with_ctes(needs, body) for name, (needs, body) in STATEMENTS.items()}
+    out = {name: with_ctes(needs, body) for name, (needs, body) in STATEMENTS.items()}
+    for name, sql in out.items():
+        as_of = "TIMESTAMPTZ '2025-06-30 23:59:59+00'" if name == "panel_as_of" else "TIMESTAMPTZ '9999-12-31 00:00:00+00'"
+        out[name] = sql.replace("{as_of}", as_of)
+    return out

@@ -91,13 +91,19 @@ class TableStore:
             return self._read_back(done, df, partition_by)
         path = f"{self.root}/{name}/{run_id}-{uuid.uuid4().hex[:8]}"
         out = df
-        layout = [*cluster_by, *partition_by, *[c for c in sort_within if c not in cluster_by]]
-        if layout:
-            # Range partitioning balances tasks by sampling (a hot year or entity is
-            # split over several tasks) and gives each task a contiguous key range,
-            # so every file holds few partition values and tight min/max statistics.
+        sort_keys = [*partition_by, *cluster_by, *[c for c in sort_within if c not in cluster_by]]
+        if partition_by:
+            # Partition values (years) are few: range partitioning balances tasks by
+            # sampling, splits a hot value over several tasks and gives each task a
+            # contiguous key range, so each file holds few partition values.
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            out = out.repartitionByRange(n, *layout).sortWithinPartitions(*layout)
+            out = out.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
+        elif cluster_by:
+            # Clustering keys (entity, year) are many and each holds few rows:
+            # hashing spreads them evenly without a sampling pass.
+            out = out.repartition(*cluster_by).sortWithinPartitions(*sort_keys)
+        elif sort_within:
+            out = out.sortWithinPartitions(*sort_keys)
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -27,7 +27,7 @@ def _canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return f"{v:.8g}"
+        return v
     if isinstance(v, decimal.Decimal):
         return f"{v:.6f}"
     if isinstance(v, bool):
@@ -52,8 +52,25 @@ def rows_of_duckdb(con, sql, columns):
     return [tuple(_canon(row[i]) for i in idx) for row in rel.fetchall()]
 
 
+def _sort_key(row):
+    return tuple(
+        (0, "") if v is None else (1, f"{v:.5g}") if isinstance(v, float) else (1, str(v)) for v in row
+    )
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
+
+
 def multiset_diff(a, b, limit: int = 5):
+    """Rows only in a and only in b; doubles match within 1e-9 (engines sum in different orders)."""
     ca, cb = Counter(a), Counter(b)
-    only_a = list((ca - cb).elements())[:limit]
-    only_b = list((cb - ca).elements())[:limit]
-    return only_a, only_b
+    rest_a, rest_b = list((ca - cb).elements()), list((cb - ca).elements())
+    if len(rest_a) == len(rest_b):
+        rest_a.sort(key=_sort_key)
+        rest_b.sort(key=_sort_key)
+        if all(len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)) for x, y in zip(rest_a, rest_b)):
+            return [], []
+    return rest_a[:limit], rest_b[:limit]

@@ -13,12 +13,14 @@ STATEMENTS = reference_sql()
 COLUMNS = {}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
+def test_query_matches_reference_sql(spark, data_dir, folder, name):
+    tables = str(data_dir / folder)
+    df = getattr(jobs, name)(spark, tables)
     columns = COLUMNS.get(name, df.columns)
     got = rows_of_spark(df, columns)
-    want = rows_of_duckdb(duckdb_over(sf001), STATEMENTS[name], columns)
+    want = rows_of_duckdb(duckdb_over(tables), STATEMENTS[name], columns)
     only_spark, only_sql = multiset_diff(got, want)
     assert not only_spark and not only_sql, f"{name}: spark-only {only_spark} sql-only {only_sql}"
     assert len(got) == len(want)

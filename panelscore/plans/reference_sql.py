@@ -537,9 +537,33 @@ STATEMENTS.update(
 )
 
 
+CHAIN = ("stats", "ctx", "scored", "normalized", "means", "pm", "tiered", "scores")
+
+
+def refreshed_scores_sql() -> str:
+    """Scores recomputed over the revised panel; scores beyond +-999.99 are stored as NULL."""
+    import re
+
+    base = with_ctes(["revised", "lookup", "direction"], "")[len("WITH ") :].rstrip("\n")
+    parts = []
+    for name in CHAIN:
+        text = CTES[name]
+        for n in CHAIN:
+            text = re.sub(rf"\b{n}\b", f"r_{n}", text)
+        text = re.sub(r"\blong\b", "revised", text)
+        if name == "normalized":
+            kept = "CASE WHEN abs(cents) > 99999 THEN NULL ELSE cents END"
+            text = text.replace("CAST(CAST(cents AS DECIMAL(18,2))", f"CAST(CAST({kept} AS DECIMAL(18,2))")
+            text = text.replace("Normalized_Score, cents", f"Normalized_Score, {kept} AS cents")
+        parts.append(text)
+    return "WITH " + base + ",\n" + ",\n".join(parts) + f"\nSELECT {SCORE_COLS} FROM r_scores"
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over views named after the input tables."""
     out = {name: with_ctes(needs, body) for name, (needs, body) in STATEMENTS.items()}
+    out["incremental_score_refresh"] = refreshed_scores_sql()
+    out["stream_scores_refresh"] = refreshed_scores_sql()
     for name, sql in out.items():
         as_of = "TIMESTAMPTZ '2025-06-30 23:59:59+00'" if name == "panel_as_of" else "TIMESTAMPTZ '9999-12-31 00:00:00+00'"
         out[name] = sql.replace("{as_of}", as_of)

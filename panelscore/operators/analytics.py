@@ -405,3 +405,22 @@ def type_conformance_report(long_scored: DataFrame, context: DataFrame, config:
         F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("check"), "Country_Code", "Indicator_Code", "Year"
     )
     return found
+
+
+def revision_score_impact(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per year, how applying revisions changes the scores table.
+
+    Both tables are keyed by (Country_Code, Year); one full outer join on that
+    key (bounded: one row per key on each side) pairs them.
+    """
+    b = before.select("Country_Code", "Year", F.col("ESG_Score").alias("_b"), F.col("ESG_Tier").alias("_bt"))
+    a = after.select("Country_Code", "Year", F.col("ESG_Score").alias("_a"), F.col("ESG_Tier").alias("_at"))
+    j = b.join(a, ["Country_Code", "Year"], "full_outer")
+    both = F.col("_b").isNotNull() & F.col("_a").isNotNull()
+    return j.groupBy("Year").agg(
+        F.count("_b").alias("scored_before"),
+        F.count("_a").alias("scored_after"),
+        F.count_if(both & (F.col("_b") != F.col("_a"))).alias("score_changed"),
+        F.count_if(both & (F.col("_bt") != F.col("_at"))).alias("tier_changed"),
+        F.max(F.when(both, F.abs(F.col("_a") - F.col("_b")))).alias("max_abs_change"),
+    )

@@ -456,6 +456,15 @@ def stream_scores_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("scores")
 
 
+def revision_score_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, entities whose composite score or tier the revision feed changes."""
+    plan = _plan(spark, tables_dir)
+    revised_long = revisions.apply_panel_revisions(plan.long, _feed(spark, tables_dir), plan.inputs.series_meta)
+    revised = plan.with_long(revised_long)
+    after = score.country_scores(revised.normalized_variant(on_overflow="null"), plan.config)
+    return analytics.revision_score_impact(plan.scores, after)
+
+
 def revision_release_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.revision_release_summary(_feed(spark, tables_dir))
 

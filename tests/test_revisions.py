@@ -110,3 +110,16 @@ def test_stream_restart_gives_batch_result(spark, long, meta, tmp_path):
     again.run_available()
     assert _rows(again.revised_long(long, meta)) == want
     assert [r.Value for r in again.quarantine().collect()] == [".."]
+
+
+def test_revision_score_impact_counts_changes(spark):
+    from decimal import Decimal as D
+
+    from panelscore.operators.analytics import revision_score_impact
+
+    schema = "Country_Code string, Year int, ESG_Score decimal(5,2), ESG_Tier string"
+    before = spark.createDataFrame([("A", 2020, D("10.00"), "High"), ("B", 2020, D("5.00"), "Low")], schema)
+    after = spark.createDataFrame([("A", 2020, D("12.50"), "High"), ("C", 2020, D("1.00"), "Low")], schema)
+    r = revision_score_impact(before, after).first()
+    assert (r.scored_before, r.scored_after, r.score_changed, r.tier_changed) == (2, 2, 1, 0)
+    assert r.max_abs_change == D("2.50")

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelscore.operators.dims import small_dimension
 from panelscore.sources.store import work_root
 
 LOCAL_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -59,7 +60,8 @@ def position_within(
     slices = slices.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     if size_col:
         slices = slices.withColumn(size_col, F.sum("_n").over(whole))
-    joined = numbered.join(slices, ["_slice", *group_cols], "inner")
+    # At most (slices + groups) rows: contiguous ranges give each slice few groups.
+    joined = numbered.join(small_dimension(slices), ["_slice", *group_cols], "inner")
     pos = (F.col("_before") + F.col("_local") - F.col("_first") + 1).alias(out)
     extra = [F.col(size_col)] if size_col else []
     return joined.select(*df.columns, pos, *extra)

@@ -120,13 +120,15 @@ class TableStore:
 def work_root(spark: SparkSession, *parts: str) -> str:
     """A folder under the session's shared checkpoint location.
 
-    On a cluster spark.checkpoint.dir names a folder every executor can reach.
-    Only when it is unset (a local session) is a fresh local folder taken and
-    registered as the checkpoint location.
+    On a cluster spark.checkpoint.dir names a folder every executor can reach,
+    and a cluster session without it is refused. Only a local session without
+    it gets a fresh local folder, registered as the checkpoint location.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         import tempfile
 
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="panelscore-"))

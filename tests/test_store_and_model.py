@@ -41,3 +41,23 @@ def test_direction_classifier_held_out(spark, sf001):
     scored = model.transform(test).withColumn("hit", (F.col("prediction") == F.col("label")).cast("int"))
     acc = scored.agg(F.avg("hit")).first()[0]
     assert test.count() > 0 and acc >= 0.8
+
+
+def test_long_table_layout(spark, sf0001, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from panelscore.operators.reshape import ingest_wide_panel, long_panel
+
+    store = TableStore(spark, str(tmp_path / "tables"))
+    long = long_panel(ingest_wide_panel(read_table(spark, sf0001, "panel_raw")))
+    back = store.publish("long", long, partition_by=["Year"], sort_within=["Country_Code", "Indicator_Code"])
+    assert back.count() == long.count()
+    folder = store.current_path("long")
+    years = {p.rsplit("Year=", 1)[1] for p in glob.glob(f"{folder}/Year=*")}
+    assert years == {str(r.Year) for r in long.select("Year").distinct().collect()}
+    for f in glob.glob(f"{folder}/Year=*/*.parquet"):
+        t = pq.read_table(f, columns=["Country_Code", "Indicator_Code"]).to_pylist()
+        keys = [(r["Country_Code"], r["Indicator_Code"]) for r in t]
+        assert keys == sorted(keys)

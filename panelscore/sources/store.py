@@ -70,6 +70,18 @@ class TableStore:
             raise FileNotFoundError(f"no finished version of table {name!r} under {self.root}")
         return self.spark.read.parquet(path)
 
+    def ensure(self, name: str, build, run_id: str, **layout) -> DataFrame:
+        """The run's finished version of table name, building and publishing it only if missing.
+
+        build is a function returning the DataFrame; it is not called when the
+        run already finished this table, so a resumed run skips the work
+        (including any eager steps build would run).
+        """
+        done = self.current_path(name, run_id)
+        if done is not None:
+            return self.spark.read.parquet(done)
+        return self.publish(name, build(), run_id, **layout)
+
     def publish(
         self,
         name: str,

@@ -382,13 +382,19 @@ def revision_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_panel_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The revised long panel, stored with its quarantine."""
+    """The revised long panel, stored with its quarantine.
+
+    The long panel is stored first: the merge reads it three times (rows kept,
+    entity names, indicator names), and reading a stored columnar table is
+    cheaper than parsing the wide panel again each time.
+    """
     plan = _plan(spark, tables_dir)
     feed = _feed(spark, tables_dir)
     store = _store(spark, tables_dir, "apply_panel_revisions")
     run = new_run_id()
     store.publish("revision_quarantine", revisions.revision_quarantine(feed), run)
-    revised = revisions.apply_panel_revisions(plan.long, feed, plan.inputs.series_meta)
+    long = store.publish("long", plan.long, run, partition_by=["Year"], sort_within=["Country_Code", "Indicator_Code"])
+    revised = revisions.apply_panel_revisions(long, feed, plan.inputs.series_meta)
     return store.publish("long_revised", revised, run, partition_by=["Year"], sort_within=["Country_Code"])
 
 

@@ -45,6 +45,11 @@ def position_within(
     positions are deterministic. With size_col, also add the group's row count.
     """
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
+    if checkpoint:
+        # Fix the input once, so the range sample and the numbering read the
+        # same stored rows instead of recomputing the input twice.
+        work_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     ordered = df.repartitionByRange(_partitions(df, num_partitions), *keys).sortWithinPartitions(*keys)
     numbered = ordered.withColumn("_slice", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id().bitwiseAND(F.lit(LOCAL_BITS))

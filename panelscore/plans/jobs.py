@@ -411,8 +411,11 @@ def incremental_score_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     than stopping the refresh.
     """
     plan = _plan(spark, tables_dir)
-    revised = revisions.apply_panel_revisions(plan.long, _feed(spark, tables_dir), plan.inputs.series_meta)
     out = work_root(spark, "panelscore-jobs", hashlib.sha1(tables_dir.encode()).hexdigest()[:10], "refresh")
+    base = TableStore(spark, out).publish(
+        "base_long", plan.long, partition_by=["Year"], sort_within=["Country_Code", "Indicator_Code"]
+    )
+    revised = revisions.apply_panel_revisions(base, _feed(spark, tables_dir), plan.inputs.series_meta)
     result = run_scoring_job(
         spark,
         table_path(tables_dir, "panel_raw"),
@@ -439,8 +442,16 @@ def stream_panel_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_scores_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read the feed as a stream; after every merged batch the stored scores are refreshed."""
+    """Read the feed as a stream; after every merged batch the stored scores are refreshed.
+
+    The unrevised long panel is stored once per stream, so each batch only
+    applies the current winners to it and re-scores.
+    """
     plan = _plan(spark, tables_dir)
+    stream = _revision_stream(spark, tables_dir)
+    base = TableStore(spark, f"{stream.state_root}/base").ensure(
+        "long", lambda: plan.long, "base", partition_by=["Year"], sort_within=["Country_Code", "Indicator_Code"]
+    )
 
     def refresh(stream: RevisionStream, batch_run: str) -> None:
         run_scoring_job(
@@ -450,11 +461,11 @@ def stream_scores_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
             table_path(tables_dir, "direction_overrides"),
             f"{stream.state_root}/scores_tables",
             run_id=batch_run,
-            long=stream.revised_long(plan.long, plan.inputs.series_meta),
+            long=stream.revised_long(base, plan.inputs.series_meta),
             on_overflow="null",
         )
 
-    stream = _revision_stream(spark, tables_dir, after_merge=refresh)
+    stream.after_merge = refresh
     stream.run_available()
     store = TableStore(spark, f"{stream.state_root}/scores_tables")
     if not store.exists("scores"):

@@ -190,3 +190,11 @@ def test_normalized_plan_broadcasts_dimension_and_stays_in_jvm(spark):
     text = _plan_text(spark, ScoringPlan(golden_inputs(spark)).normalized)
     assert "BroadcastHashJoin" in text
     assert "EvalPython" not in text and "CartesianProduct" not in text
+
+
+def test_invalid_options_are_rejected(spark):
+    plan = ScoringPlan(golden_inputs(spark))
+    with pytest.raises(ValueError):
+        normalize.normalize(plan.long_scored_years, plan.context(), on_overflow="maybe", broadcast_context=False)
+    with pytest.raises(ValueError):
+        score.composite_millionths(missing="mean")

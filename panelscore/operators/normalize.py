@@ -65,17 +65,17 @@ def indicator_coverage(long: DataFrame, since: int = 2000, threshold: float = 30
 def indicator_coverage_grid(long: DataFrame, since: int = 2000, threshold: float = 30) -> DataFrame:
     """Coverage against the full grid: distinct entities times distinct years since `since`.
 
-    Each indicator's count is its distinct (entity, year) pairs. The grid size is
-    one global aggregate (a single row), attached with a one-row cross join.
+    Each indicator's count is its distinct (entity, year) pairs. The grid size
+    is one global aggregate; that single number is fetched and attached as a
+    literal, so no join is needed to give every indicator the same total.
     """
     rows = long.filter(F.col("Year") >= since)
-    grid = rows.agg(
-        (F.count_distinct("Country_Code") * F.count_distinct("Year")).alias("_total")
-    )
+    grid = rows.agg((F.count_distinct("Country_Code") * F.count_distinct("Year")).alias("_total")).first()
+    total = int(grid["_total"]) if grid is not None and grid["_total"] is not None else 0
     pairs = rows.select("Indicator_Code", "Country_Code", "Year").distinct()
     per = pairs.groupBy("Indicator_Code").agg(F.count(F.lit(1)).alias("_present"))
-    joined = per.crossJoin(F.broadcast(grid))
-    return joined.select("Indicator_Code", *_coverage_columns("_total", "_present", threshold))
+    per = per.withColumn("_total", F.lit(total).cast("long"))
+    return per.select("Indicator_Code", *_coverage_columns("_total", "_present", threshold))
 
 
 def baseline_minmax(long: DataFrame, lo: int = 2020, hi: int = 2025) -> DataFrame:
@@ -170,6 +170,8 @@ def normalize(
     value reaches 10^12 or an entity name exceeds 100 characters (nothing can
     be written then); on_overflow="null" stores such scores as NULL instead.
     """
+    if on_overflow not in ("error", "null"):
+        raise ValueError(f"on_overflow must be 'error' or 'null', not {on_overflow!r}")
     ctx = small_dimension(context) if broadcast_context else context
     rows = long.filter(F.col("Year") >= config.score_from_year).join(ctx, "Indicator_Code", "inner")
     cents = score_cents("Value", "Min_Value", "Max_Value", "Directionality", config.flat_score, clamp)
@@ -178,10 +180,8 @@ def normalize(
         checked = F.when(
             too_big, F.raise_error(F.lit("normalized score beyond +-999.99; nothing written"))
         ).otherwise(F.col("_cents"))
-    elif on_overflow == "null":
-        checked = F.when(~too_big, F.col("_cents"))
     else:
-        raise ValueError(f"on_overflow must be 'error' or 'null', not {on_overflow!r}")
+        checked = F.when(~too_big, F.col("_cents"))
     value_ok = F.when(
         F.abs(F.col("Value")) >= F.lit(float(MAX_ABS_VALUE)),
         F.raise_error(F.lit("value of 10^12 or more does not fit decimal(18,6); nothing written")),

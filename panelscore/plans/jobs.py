@@ -16,7 +16,7 @@ from panelscore.operators import analytics, classify, direction_model, keys, nor
 from panelscore.plans.end_to_end import run_scoring_job
 from panelscore.plans.pipeline import PanelInputs, ScoringPlan
 from panelscore.sources.store import TableStore, new_run_id, work_root
-from panelscore.sources.tables import read_table, table_path
+from panelscore.sources.tables import inputs_run_id, read_table, table_path
 from panelscore.streaming.revisions import RevisionStream
 
 # Default moment for panel_as_of: the middle of the feed's release period.
@@ -301,30 +301,24 @@ def export_scores_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.publish("scores_by_year", _plan(spark, tables_dir).scores, partition_by=["Year"])
 
 
-def score_panel_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole job: stored tables, key reports and published views; returns the scores."""
+def _end_to_end(spark: SparkSession, tables_dir: str):
     out = work_root(spark, "panelscore-jobs", hashlib.sha1(tables_dir.encode()).hexdigest()[:10], "end_to_end")
-    result = run_scoring_job(
-        spark,
-        table_path(tables_dir, "panel_raw"),
-        table_path(tables_dir, "series_meta"),
-        table_path(tables_dir, "direction_overrides"),
-        out,
-    )
-    return result.scores
+    paths = [table_path(tables_dir, t) for t in ("panel_raw", "series_meta", "direction_overrides")]
+    return run_scoring_job(spark, *paths, out, run_id=inputs_run_id(spark, paths))
+
+
+def score_panel_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job: stored tables, key reports and published views; returns the scores.
+
+    The run id follows the inputs, so calling it again over unchanged inputs
+    reuses the finished tables, and a stopped run resumes where it stopped.
+    """
+    return _end_to_end(spark, tables_dir).scores
 
 
 def publish_dashboard_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish both dashboard views over the stored tables; their row counts."""
-    out = work_root(spark, "panelscore-jobs", hashlib.sha1(tables_dir.encode()).hexdigest()[:10], "end_to_end")
-    result = run_scoring_job(
-        spark,
-        table_path(tables_dir, "panel_raw"),
-        table_path(tables_dir, "series_meta"),
-        table_path(tables_dir, "direction_overrides"),
-        out,
-    )
-    return result.view_counts
+    return _end_to_end(spark, tables_dir).view_counts
 
 
 # ------------------------------------------------------------------ long-panel analyses

@@ -88,6 +88,26 @@ def input_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
+def inputs_run_id(spark: SparkSession, paths) -> str:
+    """A run id that changes whenever an input changes and sorts later for newer inputs.
+
+    Built from the inputs' latest modification time and their sizes, read from
+    the file system; reusing it lets a repeated run reuse finished tables.
+    """
+    import hashlib
+
+    sc = spark.sparkContext
+    newest, parts = 0, []
+    for p in paths:
+        hpath = sc._jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+        for st in fs.listStatus(hpath):
+            newest = max(newest, int(st.getModificationTime()))
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    digest = hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:12]
+    return f"i{newest:015d}{digest}"
+
+
 def spread_if_small(spark: SparkSession, df: DataFrame, path: str, below: int = SPREAD_BELOW_BYTES) -> DataFrame:
     """Round-robin a small input over all cores.
 

@@ -198,3 +198,11 @@ def test_invalid_options_are_rejected(spark):
         normalize.normalize(plan.long_scored_years, plan.context(), on_overflow="maybe", broadcast_context=False)
     with pytest.raises(ValueError):
         score.composite_millionths(missing="mean")
+
+
+def test_top_k_per_group_limits_before_the_shuffle(spark):
+    from panelscore.operators import analytics
+
+    plan = ScoringPlan(golden_inputs(spark))
+    text = _plan_text(spark, analytics.indicator_score_leaders(plan.normalized), view="leaders_check")
+    assert "WindowGroupLimit" in text

@@ -107,11 +107,14 @@ def country_scores(
 
 
 def score_key_violations(normalized: DataFrame) -> DataFrame:
-    """Entity codes carrying more than one name within a year (NULL counts as a name)."""
-    agg = normalized.groupBy("Country_Code", "Year").agg(
-        (F.count_distinct("Country_Name") + F.max(F.when(F.col("Country_Name").isNull(), 1).otherwise(0)))
-        .cast("long")
-        .alias("name_count"),
-        F.array_join(F.array_sort(F.collect_set("Country_Name")), " | ").alias("names"),
+    """Entity codes carrying more than one name within a year (NULL counts as a name).
+
+    Names are first made distinct per entity and year (map-side deduplication),
+    so the second grouping sees at most one row per name.
+    """
+    names = normalized.select("Country_Code", "Year", "Country_Name").distinct()
+    agg = names.groupBy("Country_Code", "Year").agg(
+        F.count(F.lit(1)).alias("name_count"),
+        F.array_join(F.array_sort(F.collect_list("Country_Name")), " | ").alias("names"),
     )
     return agg.filter(F.col("name_count") > 1)

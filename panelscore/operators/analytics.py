@@ -230,10 +230,16 @@ def indicator_year_density(long: DataFrame) -> DataFrame:
 
 
 def duplicate_observations(long: DataFrame) -> DataFrame:
-    """Entity, indicator and year combinations with more than one long row."""
-    agg = long.groupBy("Country_Code", "Indicator_Code", "Year").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("Value").alias("distinct_values"),
+    """Entity, indicator and year combinations with more than one long row.
+
+    Rows are first counted per (key, value), so the distinct-value count is a
+    plain count of the second grouping (no expanded distinct aggregate).
+    """
+    key = ["Country_Code", "Indicator_Code", "Year"]
+    per_value = long.groupBy(*key, "Value").agg(F.count(F.lit(1)).alias("_n"))
+    agg = per_value.groupBy(*key).agg(
+        F.sum("_n").cast("long").alias("row_count"),
+        F.count("Value").alias("distinct_values"),
         F.min("Value").alias("min_value"),
         F.max("Value").alias("max_value"),
     )

@@ -50,8 +50,13 @@ def _power_table(n: int, way: str) -> np.ndarray:
 
 def prefix_hashes(data: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
     """Prefix sums from which span_hashes reads the hash of any span of data."""
-    out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * _power_table(len(data), "up"), out=out[1:])
+    return prefix_sums(values[data])
+
+
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """As prefix_hashes, from one 64-bit value for each item."""
+    out = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_table(len(values), "up"), out=out[1:])
     return out
 
 

@@ -31,8 +31,10 @@ def test_held_out_texts_get_their_language(texts):
 
 
 def test_a_text_unlike_all_languages_is_rejected(spark, texts):
-    odd = spark.createDataFrame([(1, "жђк щюя фыв џњљ " * 20)], "doc_id long, text string")
-    assert identify_languages(odd, learn_languages(texts)).first().rejected
+    rng = random.Random(1)
+    text = " ".join("".join(rng.choices("жђкщюяфывџњљ", k=6)) for _ in range(60))
+    odd = spark.createDataFrame([(1, text), (2, "жђк")], "doc_id long, text string")
+    assert {r.doc_id: r.rejected for r in identify_languages(odd, learn_languages(texts)).collect()} == {1: True, 2: False}
 
 
 def test_no_labels_odd_rows_and_an_empty_table(docs, no_docs, rows):

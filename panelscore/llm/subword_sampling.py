@@ -41,7 +41,7 @@ BLANK = 0x2581
 LONGEST = 16
 SEEN_BITS = 20
 UNKNOWN_SCORE = -20.0
-BLOCK = 6 << 20
+BLOCK = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -130,8 +130,7 @@ class Lattice:
         codes[self.raw == BLANK] = 0xFFFFFFFF
         codes[self.raw == 32] = BLANK
         prefix = prefix_sums(mix(codes))
-        scores = np.full((n, LONGEST), -np.inf, np.float32)
-        self.piece = np.full((n, LONGEST), -1, np.int32)
+        hits = []
         for size in range(1, LONGEST + 1):
             at = np.flatnonzero(self.left >= size)
             key = span_hashes(prefix, at, at + size)
@@ -139,22 +138,27 @@ class Lattice:
             at, key = at[maybe], key[maybe]
             where = np.minimum(np.searchsorted(vocabulary.keys, key), len(vocabulary.keys) - 1)
             hit = vocabulary.keys[where] == key
-            flat = at[hit] * LONGEST + size - 1
-            scores.ravel()[flat] = vocabulary.scores[where[hit]]
-            self.piece.ravel()[flat] = vocabulary.ids[where[hit]]
+            hits.append((at[hit], where[hit]))
+        # As wide as the longest piece found.
+        self.width = longest = max([size for size, (at, _) in enumerate(hits, 1) if len(at)], default=1)
+        scores = np.full((n, longest), -np.inf, np.float32)
+        self.piece = np.full((n, longest), -1, np.int32)
+        for size, (at, where) in enumerate(hits[:longest]):
+            scores[at, size] = vocabulary.scores[where]
+            self.piece[at, size] = vocabulary.ids[where]
         scores[self.piece[:, 0] < 0, 0] = UNKNOWN_SCORE
 
         # Total weight from each node to its unit's end, for all nodes that are equally far from it at once.
         order = np.argsort(self.left, kind="stable")
         steps = np.searchsorted(self.left[order], np.arange(1, int(self.left.max(initial=0)) + 2))
-        total = np.zeros(n + LONGEST)
-        self.upto = np.empty((n, LONGEST), np.float32)
+        total = np.zeros(n + longest)
+        self.upto = np.empty((n, longest), np.float32)
         for far, (a, b) in enumerate(zip(steps[:-1].tolist(), steps[1:].tolist(), strict=True), 1):
             if a == b:
                 continue
-            own, width = order[a:b], min(far, LONGEST)
+            own, width = order[a:b], min(far, longest)
             w = scores[own, :width] + total[own[:, None] + np.arange(1, width + 1)]
-            if far <= LONGEST:
+            if far <= longest:
                 w[:, -1] = scores[own, width - 1]
             top = w.max(axis=1, keepdims=True)
             share = np.cumsum(np.exp(w - top), axis=1)
@@ -206,7 +210,7 @@ class Lattice:
         for draw in chance:
             left = int(self.left[node])
             edges, weights = [], []
-            for size in range(1, min(left, LONGEST) + 1):
+            for size in range(1, min(left, self.width) + 1):
                 own = float(self.scores[node, size - 1])
                 if own == -np.inf:
                     continue

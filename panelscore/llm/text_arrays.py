@@ -125,33 +125,71 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-class SpanCounter:
-    """Counts 64-bit keys with bounded memory: add() merges, parts() hands over what is held."""
-
-    def __init__(self, limit: int = 3_000_000):
-        self.limit, self.held, self.keys, self.counts = limit, 0, [], []
-
-    def add(self, keys: np.ndarray, counts: np.ndarray | None = None) -> bool:
-        """Add keys; True when the caller should emit and reset."""
-        if counts is None:
-            keys, counts = np.unique(keys, return_counts=True)
-        self.keys.append(keys)
-        self.counts.append(counts)
-        self.held += len(keys)
+class KeyCounter:
+    """Counts 64-bit keys, holding about limit distinct keys at most between calls of take()."""
+
+    def __init__(self, limit: int = 2_000_000):
+        self.limit, self.held, self.parts = limit, 0, []
+
+    def add(self, keys: np.ndarray) -> bool:
+        """Count keys; True when it is time to take()."""
+        self.parts.append(np.unique(keys, return_counts=True))
+        self.held += len(self.parts[-1][0])
         if self.held > self.limit:
             self._merge()
         return self.held > self.limit // 2
 
     def _merge(self) -> None:
-        if len(self.keys) > 1:
-            keys, where = np.unique(np.concatenate(self.keys), return_inverse=True)
-            counts = np.bincount(where, np.concatenate(self.counts), len(keys)).astype(np.int64)
-            self.keys, self.counts, self.held = [keys], [counts], len(keys)
+        if len(self.parts) > 1:
+            keys = np.concatenate([k for k, _ in self.parts])
+            order = np.argsort(keys)
+            keys, counts = keys[order], np.concatenate([n for _, n in self.parts])[order]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            self.parts = [(keys[first], np.add.reduceat(counts, first))]
+            self.held = len(first)
 
     def take(self) -> tuple[np.ndarray, np.ndarray]:
-        """All keys and their counts; the counter is empty afterwards."""
+        """All keys and their counts so far; counting starts anew."""
         self._merge()
-        keys = self.keys[0] if self.keys else np.zeros(0, np.uint64)
-        counts = self.counts[0] if self.counts else np.zeros(0, np.int64)
-        self.held, self.keys, self.counts = 0, [], []
+        keys, counts = self.parts[0] if self.parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        self.parts, self.held = [], 0
         return keys, counts
+
+
+class KeyTable:
+    """Looks up a number for each of many 64-bit keys at once; keys are distinct."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.layers = []
+        while len(keys):
+            bits = max(4, int(2 * len(keys) - 1).bit_length())
+            slot = self._slots(keys, len(self.layers), bits)
+            _, first = np.unique(slot, return_index=True)
+            held, found = np.zeros(1 << bits, np.uint64), np.full(1 << bits, np.nan, np.float32)
+            held[slot[first]], found[slot[first]] = keys[first], values[first]
+            self.layers.append((bits, held, found))
+            rest = np.ones(len(keys), bool)
+            rest[first] = False
+            keys, values = keys[rest], values[rest]
+
+    @staticmethod
+    def _slots(keys: np.ndarray, layer: int, bits: int) -> np.ndarray:
+        return ((keys ^ (keys >> np.uint64(29))) * (_BASE + np.uint64(2 * layer))) >> np.uint64(64 - bits)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The values, NaN for keys that the table lacks."""
+        out = np.full(len(keys), np.nan, np.float32)
+        left = None
+        for layer, (bits, held, found) in enumerate(self.layers):
+            own = keys if left is None else keys[left]
+            slot = self._slots(own, layer, bits)
+            hit = (held[slot] == own) & ~np.isnan(found[slot])
+            if left is None:
+                out[hit] = found[slot[hit]]
+                left = np.flatnonzero(~hit)
+            else:
+                out[left[hit]] = found[slot[hit]]
+                left = left[~hit]
+            if not len(left):
+                break
+        return out

@@ -35,9 +35,11 @@ from panelscore.llm.text_arrays import LOWER_VALUES, Block, KeyCounter, KeyTable
 DEPTH = 5
 END = 0xFF
 #: Most (context, next byte) pairs and words that a scoring task holds.
-MAX_ENTRIES = 1_500_000
+MAX_ENTRIES = 1_000_000
 MAX_WORDS = 500_000
 END_TOKEN = 1
+#: Bytes of text that are counted or scored at once.
+BLOCK = 1 << 20
 WORDS, GRAMS = 0, 1
 
 
@@ -88,7 +90,7 @@ def count_training(docs: DataFrame) -> DataFrame:
                 )
 
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], BLOCK):
                 words = np.append(word_keys(block)[0], np.full(len(block), END_TOKEN, np.uint64))
                 for kind, keys in ((WORDS, words), (GRAMS, byte_grams(block)[0])):
                     if counters[kind].add(keys):
@@ -237,7 +239,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         known = tables.setdefault("words", KeyTable(keys, times))
         names = [x.split()[0] for x in ROWS.split(", ")]
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], BLOCK):
                 n = len(block)
                 grams, begins = byte_grams(block)
                 score = np.add.reduceat(bytes_.score(grams).astype(np.float64), begins)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from panelscore.sources.store import work_root
@@ -20,3 +22,10 @@ def small_batches(df: DataFrame) -> DataFrame:
     """df, after lowering the session's bound on the bytes of an Arrow batch, as whole texts can be long."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
     return df
+
+
+def written(df: DataFrame) -> DataFrame:
+    """As stored, but as a compressed table in the shared folder, for many narrow rows."""
+    path = work_root(df.sparkSession, f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -44,18 +44,23 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float,
     return target
 
 
+def draw_key(seed: int) -> Column:
+    """What a document's random number comes from."""
+    return F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
+
+
 def mix_sources(
     docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
     preference: Column | None = None, seed: int = 7,
 ) -> DataFrame:
-    """docs' doc_id and source with size, source_size, target, copies and taken.
+    """docs' doc_id and source with size, source_size, target, copies, taken and draw, a hash of id and text.
 
     weights repeat over the sources in code-point order, null last. preference
     scales a document's inclusion odds for the drawn part (default: fragments of
     few words are drawn less often than longer texts).
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = stored(docs.select("doc_id", "source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")))
+    sized = stored(docs.select("doc_id", "source", size.alias("size"), draw_key(seed).alias("draw")))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size")).limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources")
@@ -89,10 +94,17 @@ def mix_sources(
     rest = rest.withColumn("extra", F.when(F.col("slice").isNotNull() & (F.col("last_slice").isNull() | (F.col("slice") < F.col("last_slice"))), 1).otherwise(0))
     copies = F.least(F.col("whole") + F.col("extra"), F.lit(int(most))).cast("int")
     return rest.unionByName(edge).select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken")
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"), "draw"
     )
 
 
+def take_copies(docs: DataFrame, mixed: DataFrame, seed: int = 7) -> DataFrame:
+    """Each row of docs as often as the mix takes it."""
+    copies = mixed.where("copies > 0").select("draw", "copies").dropDuplicates(["draw"])
+    taken = docs.withColumn("draw", draw_key(seed)).join(copies, "draw")
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
+
+
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the mix takes."""
     return mix_sources(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -34,6 +34,10 @@ from panelscore.llm.text_arrays import Block, blocks, mix, prefix_hashes, span_h
 LENGTH = 200
 ANCHOR = 32
 REACH = LENGTH - ANCHOR
+#: Size of the bitmaps that tell tasks which anchors matter; where they fill up, tasks pass on more than is needed.
+FILTER_BITS = 25
+#: Spreads places in a text over the bits of its row's hash.
+PLACE_STEP = 2654435761
 #: Surroundings sorted together in one go; a single anchor's are never split.
 SORT_ROWS = 1 << 14
 
@@ -56,17 +60,52 @@ def anchors(block: Block, prefix: np.ndarray) -> np.ndarray:
     return place[np.append(True, place[1:] != place[:-1])] if len(place) else place
 
 
-def anchor_rows(texts: DataFrame) -> DataFrame:
-    """For each anchor of each text: its place, its hash and the hash of its surroundings."""
+def surroundings(block: Block, prefix: np.ndarray, at: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of all that strings with these anchors can cover."""
+    start, end = np.maximum(at - REACH, block.bounds[text]), np.minimum(at + LENGTH, block.bounds[text + 1])
+    return start, end, mix(span_hashes(prefix, start, end) + (end - start).astype(np.uint64) + (at - start).astype(np.uint64) * np.uint64(1 << 20))
+
+
+def bitmap(hashes: DataFrame) -> np.ndarray:
+    """A bit for each of the column's hashes, in a map of fixed size: what lacks its bit is not among them."""
+    place = F.col(hashes.columns[0]).bitwiseAND((1 << FILTER_BITS) - 1)
+    words = hashes.select(F.shiftright(place, 5).cast("int").alias("word"), F.expr("shiftleft(1L, int(" + hashes.columns[0] + " & 31))").alias("bit"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    held = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
+    held[np.asarray(found["word"])] = np.asarray(found["bits"])
+    return held
+
+
+def in_bitmap(held: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes & np.uint64((1 << FILTER_BITS) - 1)
+    return (held[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
+
+
+def anchor_keys(texts: DataFrame) -> DataFrame:
+    """The hash of each anchor of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
                 prefix = prefix_hashes(block.data)
                 at = np.unique(anchors(block, prefix))
+                yield pa.RecordBatch.from_arrays([pa.array(mix(span_hashes(prefix, at, at + ANCHOR)).view(np.int64))], names=["key"])
+
+    return small_batches(texts).select("text").mapInArrow(run, "key long")
+
+
+def anchor_rows(texts: DataFrame, keys: np.ndarray) -> DataFrame:
+    """For each anchor whose hash is in the bitmap: its place, its hash and the hash of its surroundings."""
+    wanted = texts.sparkSession.sparkContext.broadcast(keys)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                prefix = prefix_hashes(block.data)
+                at = np.unique(anchors(block, prefix))
+                at = at[in_bitmap(wanted.value, mix(span_hashes(prefix, at, at + ANCHOR)))]
                 text = np.searchsorted(block.bounds, at, "right") - 1
-                start, end = np.maximum(at - REACH, block.bounds[text]), np.minimum(at + LENGTH, block.bounds[text + 1])
-                around = mix(span_hashes(prefix, start, end) + (end - start).astype(np.uint64) + (at - start).astype(np.uint64) * np.uint64(1 << 20))
+                around = surroundings(block, prefix, at, text)[2]
                 rows = np.asarray(batch["row"])[block.first_row :][text]
                 key = mix(span_hashes(prefix, at, at + ANCHOR))
                 yield pa.RecordBatch.from_arrays(
@@ -81,16 +120,30 @@ class Suffixes:
 
     def __init__(self, data: np.ndarray, ends: np.ndarray):
         self.data, self.prefix, self.ends = data, prefix_hashes(data), ends
+        padded = np.append(data, np.zeros(8, np.uint8)).astype(np.uint64)
+        #: The eight bytes from each place on, the first one highest.
+        self.head = np.zeros(len(data) + 1, np.uint64)
+        for k in range(8):
+            self.head |= padded[k : k + len(self.head)] << np.uint64(56 - 8 * k)
 
     def common(self, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
         """Length of the common extension of the suffixes at a and b, most at the longest."""
-        low, high = np.zeros(len(a), np.int64), most.copy()
-        while (open_ := low < high).any():
+        gap = self.head[a] ^ self.head[b]
+        out = most.copy()
+        early = np.flatnonzero(gap)
+        alike = sum(((gap[early] >> np.uint64(56 - 8 * k)) == 0).astype(np.int64) for k in range(7))
+        out[early] = np.minimum(alike, most[early])
+        left = np.flatnonzero(gap == 0)
+        x, y = a[left], b[left]
+        left = left[span_hashes(self.prefix, x, x + most[left]) != span_hashes(self.prefix, y, y + most[left])]
+        x, y, low, high = a[left], b[left], np.zeros(len(left), np.int64), most[left] - 1
+        # All of these differ somewhere; halve the range in which they do.
+        for _ in range(int(high.max(initial=0)).bit_length()):
             mid = (low + high + 1) >> 1
-            same = span_hashes(self.prefix, a, a + mid) == span_hashes(self.prefix, b, b + mid)
-            low = np.where(open_ & same, mid, low)
-            high = np.where(open_ & ~same, mid - 1, high)
-        return low
+            same = span_hashes(self.prefix, x, x + mid) == span_hashes(self.prefix, y, y + mid)
+            low, high = np.where(same, mid, low), np.where(same, high, np.maximum(mid - 1, low))
+        out[left] = low
+        return out
 
     def order(self, at: np.ndarray, end: np.ndarray, bucket: np.ndarray) -> np.ndarray:
         """Merge sort of the suffixes at[i], which end at end[i], within each bucket; buckets are contiguous."""
@@ -199,6 +252,8 @@ def sort_around(pieces: DataFrame) -> DataFrame:
     """For surroundings (key, around, back, piece) of shared anchors: the bytes around each anchor that are repeated."""
 
     def find(held: pa.Table) -> pa.RecordBatch:
+        key, around = np.asarray(held["key"]), np.asarray(held["around"])
+        held = held.take(np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (around[1:] != around[:-1]))))
         flags = repeated_starts(np.asarray(held["key"]), np.asarray(held["back"], np.int64), held["piece"].to_pylist())
         row, low, high = runs_of(flags)
         keep = pa.array(row)
@@ -222,30 +277,39 @@ def sort_around(pieces: DataFrame) -> DataFrame:
     return pieces.repartition("key").sortWithinPartitions("key", "around").mapInArrow(run, "key long, around long, low int, high int")
 
 
-def cut_pieces(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The surroundings of the wanted anchors (row, at, key, around), cut from their texts."""
+def cut_pieces(texts: DataFrame, places: np.ndarray) -> DataFrame:
+    """key, around, back and piece: the surroundings of the anchors whose row and place are in the bitmap."""
+    wanted = texts.sparkSession.sparkContext.broadcast(places)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[tuple] = []
-            for text, places in zip(batch["text"], batch["places"].to_pylist(), strict=True):
-                text = text.as_buffer().to_pybytes()
-                out += [(p["key"], p["around"], min(p["at"], REACH), text[max(p["at"] - REACH, 0) : p["at"] + LENGTH]) for p in places]
-            columns = list(zip(*out, strict=True)) or [(), (), (), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)], names=["key", "around", "back", "piece"])
+            for block in blocks(batch["text"]):
+                prefix = prefix_hashes(block.data)
+                at = np.unique(anchors(block, prefix))
+                text = np.searchsorted(block.bounds, at, "right") - 1
+                rows = np.asarray(batch["row"])[block.first_row :][text]
+                hit = in_bitmap(wanted.value, rows.view(np.uint64) ^ ((at - block.bounds[text]) * PLACE_STEP).astype(np.uint64))
+                at, text = at[hit], text[hit]
+                start, end, around = surroundings(block, prefix, at, text)
+                key = mix(span_hashes(prefix, at, at + ANCHOR))
+                data = block.data.tobytes()
+                pieces = [data[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key.view(np.int64)), pa.array(around.view(np.int64)), pa.array((at - start).astype(np.int32)), pa.array(pieces, pa.binary())], names=["key", "around", "back", "piece"]
+                )
 
-    places = wanted.groupBy("row").agg(F.collect_list(F.struct("at", "key", "around")).alias("places"))
-    return texts.select("row", "text").dropDuplicates(["row"]).join(places, "row").select("text", "places").mapInArrow(run, "key long, around long, back int, piece binary")
+    return small_batches(texts).select("row", "text").mapInArrow(run, "key long, around long, back int, piece binary")
 
 
 def find_repeats(texts: DataFrame) -> DataFrame:
     """row and its repeated byte ranges, (low, high) pairs in one flat list, for texts (row, text)."""
-    found = written(anchor_rows(texts))
+    keys = anchor_keys(texts).groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    found = written(anchor_rows(texts, bitmap(keys)))
     around = found.groupBy("key", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "at")).alias("one"))
     around = written(around.select("key", "around", "n", "one.row", "one.at"))
     mixed = around.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1").select("key")
-    single = around.join(mixed, "key").select("row", "at", "key", "around")
-    partly = sort_around(cut_pieces(texts, single))
+    single = around.join(mixed, "key").select("row", "at")
+    partly = sort_around(cut_pieces(texts, bitmap(single.select(F.col("row").bitwiseXOR(F.col("at") * F.lit(PLACE_STEP)).alias("place")))))
     # Surroundings that occur twice are repeated from end to end, as far as they reach within the text.
     whole = around.where("n > 1").select("key", "around", F.lit(-REACH).alias("low"), F.lit(LENGTH).alias("high"))
     once = around.where("n = 1").select("key", "around").join(partly, ["key", "around"])

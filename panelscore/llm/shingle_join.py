@@ -41,6 +41,8 @@ KEYS = 16
 SIGNATURE_WORDS = 16
 #: A key of more classes than this is common; classes with enough other keys are not looked up under it.
 COMMON, ENOUGH = 1000, 12
+#: Keys that two larger sets must share; a pair at the threshold shares fewer with a probability below one in a million.
+SHARED_KEYS = 3
 #: Rows of one signature tree, and children of a node.
 TREE_ROWS, FAN = 1 << 15, 8
 
@@ -121,6 +123,15 @@ def tree_pairs(key: np.ndarray, size: np.ndarray, bits: np.ndarray, group: np.nd
     return a[apart], b[apart]
 
 
+def share_keys(keys: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether rows a and b have enough keys in common; sets that are all keys always do."""
+    out = (size[a] <= KEYS) | (size[b] <= KEYS)
+    for i in range(0, len(a), 100_000):
+        x, y = keys[a[i : i + 100_000]], keys[b[i : i + 100_000]]
+        out[i : i + 100_000] |= sum((x == y[:, k : k + 1]).any(axis=1).astype(np.int8) for k in range(KEYS)) >= SHARED_KEYS
+    return out
+
+
 def candidates(postings: DataFrame, spanning: bool) -> DataFrame:
     """Distinct pairs of classes (a, b) to verify; with spanning, only as many as connect what may be similar."""
 
@@ -128,13 +139,19 @@ def candidates(postings: DataFrame, spanning: bool) -> DataFrame:
         rows = pa.Table.from_batches(held).combine_chunks()
         key, size, own, group = (np.asarray(rows[c]) for c in ("key", "n_shingles", "class", "component"))
         bits = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint64).reshape(-1, SIGNATURE_WORDS)
+        keys = rows["keys"].combine_chunks()
+        length = np.diff(np.asarray(keys.offsets))
+        padded = np.zeros((len(key), KEYS), np.int64)
+        padded[np.arange(KEYS) < length[:, None]] = np.asarray(keys.flatten())
         a, b = tree_pairs(key, size, bits, group)
+        enough = share_keys(padded, size, a, b)
+        a, b = a[enough], b[enough]
         if spanning and len(a):
-            # Under each key every row keeps its first partner only, and the row's class the first of those.
+            # Under each key every row keeps its first and its nearest partner only.
             order = np.lexsort((a, b))
             a, b = a[order], b[order]
-            first = np.append(True, b[1:] != b[:-1])
-            a, b = a[first], b[first]
+            ends = np.append(True, b[1:] != b[:-1]) | np.append(b[1:] != b[:-1], True)
+            a, b = a[ends], b[ends]
         a, b = own[a], own[b]
         pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
         pairs = pairs[pairs[:, 0] != pairs[:, 1]]
@@ -161,7 +178,7 @@ def candidates(postings: DataFrame, spanning: bool) -> DataFrame:
         if held:
             yield compare(held)
 
-    ordered = postings.select("key", "n_shingles", "class", "component", "signature").repartition("key").sortWithinPartitions("key", "n_shingles", "class")
+    ordered = postings.select("key", "n_shingles", "class", "component", "signature", "keys").repartition("key").sortWithinPartitions("key", "n_shingles", "class")
     return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
@@ -197,7 +214,7 @@ def join_shingles(docs: DataFrame) -> DataFrame:
     rare = F.sum(F.when(F.col("classes") <= COMMON, 1).otherwise(0)).over(others)
     alone = F.size("keys") - F.count("*").over(others)
     shared = shared.join(classes, "class").withColumn("others", rare + alone).where((F.col("classes") <= COMMON) | (F.col("others") < ENOUGH))
-    shared = stored(shared.select("key", "place", "class", "n_shingles", "signature"))
+    shared = stored(shared.select("key", "place", "class", "n_shingles", "signature", "keys"))
 
     links = stored(verified(candidates(shared.where("place < 3").withColumn("component", F.col("class")), spanning=True), docs, classes))
     groups = components(links)

@@ -132,6 +132,20 @@ def share_keys(keys: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray)
     return out
 
 
+def under_first_key(keys: np.ndarray, served: np.ndarray, key: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether rows a and b meet here under the first key that serves both classes, so that each pair is found once."""
+    out = np.zeros(len(a), bool)
+    for i in range(0, len(a), 100_000):
+        x, y = a[i : i + 100_000], b[i : i + 100_000]
+        mine = np.where((served[x, None] >> np.arange(KEYS)) & 1 == 1, keys[x], 0)
+        open_ = np.ones(len(x), bool)
+        for k in range(KEYS):
+            meet = open_ & ((served[y] >> k) & 1 == 1) & (mine == keys[y, k, None]).any(axis=1)
+            out[i : i + 100_000] |= meet & (keys[y, k] == key[x])
+            open_ &= ~meet
+    return out
+
+
 def candidates(postings: DataFrame, spanning: bool) -> DataFrame:
     """Distinct pairs of classes (a, b) to verify; with spanning, only as many as connect what may be similar."""
 
@@ -146,7 +160,10 @@ def candidates(postings: DataFrame, spanning: bool) -> DataFrame:
         a, b = tree_pairs(key, size, bits, group)
         enough = share_keys(padded, size, a, b)
         a, b = a[enough], b[enough]
-        if spanning and len(a):
+        if not spanning:
+            once = under_first_key(padded, np.asarray(rows["served"], np.int64), key, a, b)
+            a, b = a[once], b[once]
+        elif len(a):
             # Under each key every row keeps its first and its nearest partner only.
             order = np.lexsort((a, b))
             a, b = a[order], b[order]
@@ -178,7 +195,7 @@ def candidates(postings: DataFrame, spanning: bool) -> DataFrame:
         if held:
             yield compare(held)
 
-    ordered = postings.select("key", "n_shingles", "class", "component", "signature", "keys").repartition("key").sortWithinPartitions("key", "n_shingles", "class")
+    ordered = postings.select("key", "n_shingles", "class", "component", "signature", "keys", "served").repartition("key").sortWithinPartitions("key", "n_shingles", "class")
     return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
@@ -214,7 +231,8 @@ def join_shingles(docs: DataFrame) -> DataFrame:
     rare = F.sum(F.when(F.col("classes") <= COMMON, 1).otherwise(0)).over(others)
     alone = F.size("keys") - F.count("*").over(others)
     shared = shared.join(classes, "class").withColumn("others", rare + alone).where((F.col("classes") <= COMMON) | (F.col("others") < ENOUGH))
-    shared = stored(shared.select("key", "place", "class", "n_shingles", "signature", "keys"))
+    shared = shared.withColumn("served", F.sum(F.expr("shiftleft(1, place)")).over(others))
+    shared = stored(shared.select("key", "place", "served", "class", "n_shingles", "signature", "keys"))
 
     links = stored(verified(candidates(shared.where("place < 3").withColumn("component", F.col("class")), spanning=True), docs, classes))
     groups = components(links)

@@ -3,11 +3,14 @@
 Every byte is removed that lies in a string of LENGTH bytes which also starts
 somewhere else, in the same text or another. To find these strings without sorting
 every suffix in one place, each string is tied to an anchor: the place in it whose
-next ANCHOR bytes have the smallest hash. Equal strings have equal anchors, so only
-suffixes around equal anchors need to be sorted together.
+next ANCHOR bytes have the smallest hash, moved back by whole steps until it is
+less than a step from the string's start. Equal strings have equal anchors, and all
+strings of one anchor share the CORE bytes that follow it, so only suffixes around
+anchors with equal cores need to be sorted together.
 
 Surroundings that occur twice as a whole are repeated throughout; only anchors with
-differing surroundings are sorted. Suffixes are merge sorted: prefix polynomial
+differing surroundings are sorted. Where a passage has more than CROWD different
+surroundings, no task takes them all: their few strings are counted by hash instead. Suffixes are merge sorted: prefix polynomial
 hashes and a binary search give the common extension of two suffixes, and so a
 comparison in logarithmic time. Neighbours in the order have the longest common
 extensions; those are verified byte by byte. How far a repeat reaches never falls
@@ -29,15 +32,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from panelscore.llm.storage import small_batches, written
-from panelscore.llm.text_arrays import Block, blocks, mix, prefix_hashes, span_hashes
+from panelscore.llm.text_arrays import Block, blocks, mix, power_table, prefix_hashes, span_hashes
 
 LENGTH = 200
 ANCHOR = 32
-REACH = LENGTH - ANCHOR
+#: Most bytes from a string's start to its anchor, and the bytes from there on that all strings of an anchor share.
+REACH = 24
+CORE = LENGTH - REACH
+#: Most different surroundings of one anchor that are sorted in one task.
+CROWD = 1000
 #: Size of the bitmaps that tell tasks which anchors matter; where they fill up, tasks pass on more than is needed.
 FILTER_BITS = 25
 #: Spreads places in a text over the bits of its row's hash.
 PLACE_STEP = 2654435761
+SPREAD, HIGH_HALF = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xFFFFFFFF00000000)
+#: Bytes of text looked at in one go; small enough for a core's cache.
+LOOK_BYTES = 1 << 18
 #: Surroundings sorted together in one go; a single anchor's are never split.
 SORT_ROWS = 1 << 14
 
@@ -45,19 +55,32 @@ SORT_ROWS = 1 << 14
 def anchors(block: Block, prefix: np.ndarray) -> np.ndarray:
     """The anchors of all strings of LENGTH bytes within a text."""
     n = len(block.data) - ANCHOR + 1
-    if n <= REACH:
+    starts = n - (LENGTH - ANCHOR)
+    if starts <= 0:
         return np.zeros(0, np.int64)
-    at = np.arange(n)
-    rank = (mix(span_hashes(prefix, at, at + ANCHOR)) >> np.uint64(32) << np.uint64(32)) | at.astype(np.uint64)
-    width = 1
-    while 2 * width <= REACH + 1:
+    # The polynomial hash of each ANCHOR bytes, spread by one product; its high half ranks, the place breaks ties.
+    hashes = (prefix[ANCHOR:] - prefix[:-ANCHOR]) * power_table(n, "down")
+    rank = (hashes ^ (hashes >> np.uint64(32))) * SPREAD & HIGH_HALF | np.arange(n, dtype=np.uint64)
+    width, wanted = 1, LENGTH - ANCHOR + 1
+    while 2 * width <= wanted:
         rank = np.minimum(rank[:-width], rank[width:])
         width *= 2
-    rank = np.minimum(rank[: n - REACH], rank[REACH + 1 - width :][: n - REACH])
-    place = (rank & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    end = np.repeat(block.bounds[1:], np.diff(block.bounds))[: len(place)]
-    place = place[np.arange(len(place)) + LENGTH <= end]
-    return place[np.append(True, place[1:] != place[:-1])] if len(place) else place
+    rank = np.minimum(rank[:starts], rank[wanted - width :][:starts])
+    # Starts with one ranking place follow each other; only those whose string ends within the text count.
+    first = np.flatnonzero(np.append(True, rank[1:] != rank[:-1]))
+    last = np.append(first[1:], starts) - 1
+    place = (rank[first] & ~HIGH_HALF).astype(np.int64)
+    text = np.searchsorted(block.bounds, place, "right") - 1
+    first, last = np.maximum(first, block.bounds[text]), np.minimum(last, block.bounds[text + 1] - LENGTH)
+    fits = first <= last
+    place, steps, fewest = place[fits], (place - first)[fits] // (REACH + 1), (place - last)[fits] // (REACH + 1)
+    n = steps - fewest + 1
+    steps = np.repeat(steps + np.cumsum(n) - n, n) - np.arange(n.sum())
+    return np.unique(np.repeat(place, n) - steps * (REACH + 1))
+
+
+def core_hashes(prefix: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return mix(span_hashes(prefix, at, at + CORE))
 
 
 def surroundings(block: Block, prefix: np.ndarray, at: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,10 +109,10 @@ def anchor_keys(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], LOOK_BYTES):
                 prefix = prefix_hashes(block.data)
-                at = np.unique(anchors(block, prefix))
-                yield pa.RecordBatch.from_arrays([pa.array(mix(span_hashes(prefix, at, at + ANCHOR)).view(np.int64))], names=["key"])
+                at = anchors(block, prefix)
+                yield pa.RecordBatch.from_arrays([pa.array(core_hashes(prefix, at).view(np.int64))], names=["key"])
 
     return small_batches(texts).select("text").mapInArrow(run, "key long")
 
@@ -100,14 +123,14 @@ def anchor_rows(texts: DataFrame, keys: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], LOOK_BYTES):
                 prefix = prefix_hashes(block.data)
-                at = np.unique(anchors(block, prefix))
-                at = at[in_bitmap(wanted.value, mix(span_hashes(prefix, at, at + ANCHOR)))]
+                at = anchors(block, prefix)
+                at = at[in_bitmap(wanted.value, core_hashes(prefix, at))]
                 text = np.searchsorted(block.bounds, at, "right") - 1
                 around = surroundings(block, prefix, at, text)[2]
                 rows = np.asarray(batch["row"])[block.first_row :][text]
-                key = mix(span_hashes(prefix, at, at + ANCHOR))
+                key = core_hashes(prefix, at)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows), pa.array((at - block.bounds[text]).astype(np.int32)), pa.array(key.view(np.int64)), pa.array(around.view(np.int64))], names=["row", "at", "key", "around"]
                 )
@@ -277,28 +300,52 @@ def sort_around(pieces: DataFrame) -> DataFrame:
     return pieces.repartition("key").sortWithinPartitions("key", "around").mapInArrow(run, "key long, around long, low int, high int")
 
 
-def cut_pieces(texts: DataFrame, places: np.ndarray) -> DataFrame:
-    """key, around, back and piece: the surroundings of the anchors whose row and place are in the bitmap."""
-    wanted = texts.sparkSession.sparkContext.broadcast(places)
+def count_around(pieces: DataFrame) -> DataFrame:
+    """As sort_around, by counting each string; for anchors with too many surroundings for one task."""
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["piece"].to_pylist()
+            n = np.array([len(t) - LENGTH + 1 for t in texts], np.int64)
+            first = np.cumsum(n + LENGTH - 1) - n - LENGTH + 1
+            row = np.repeat(np.arange(len(n)), n)
+            step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            at = first[row] + step
+            low = step - np.asarray(batch["back"], np.int64)[row]
+            # Neighbouring anchors of a text share strings, so each anchor counts its own.
+            key = mix(np.asarray(batch["key"]).view(np.uint64)[row] + low.astype(np.uint64))
+            string = mix(span_hashes(prefix_hashes(np.frombuffer(b"".join(texts), np.uint8)), at, at + LENGTH) ^ key)
+            keep = pa.array(row)
+            yield pa.RecordBatch.from_arrays([batch["key"].take(keep), batch["around"].take(keep), pa.array(low.astype(np.int32)), pa.array(string.view(np.int64))], names=["key", "around", "low", "string"])
+
+    found = written(pieces.mapInArrow(strings, "key long, around long, low int, string long"))
+    again = found.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    return found.join(again, "string").select("key", "around", "low", (F.col("low") + LENGTH).alias("high"))
+
+
+def cut_pieces(texts: DataFrame, places: np.ndarray, crowds: np.ndarray) -> DataFrame:
+    """key, around, back and piece: the surroundings of the anchors whose row and place are in a bitmap; crowded if the key is in the other."""
+    wanted = texts.sparkSession.sparkContext.broadcast((places, crowds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], LOOK_BYTES):
                 prefix = prefix_hashes(block.data)
-                at = np.unique(anchors(block, prefix))
+                at = anchors(block, prefix)
                 text = np.searchsorted(block.bounds, at, "right") - 1
                 rows = np.asarray(batch["row"])[block.first_row :][text]
-                hit = in_bitmap(wanted.value, rows.view(np.uint64) ^ ((at - block.bounds[text]) * PLACE_STEP).astype(np.uint64))
+                hit = in_bitmap(wanted.value[0], rows.view(np.uint64) ^ ((at - block.bounds[text]) * PLACE_STEP).astype(np.uint64))
                 at, text = at[hit], text[hit]
                 start, end, around = surroundings(block, prefix, at, text)
-                key = mix(span_hashes(prefix, at, at + ANCHOR))
+                key = core_hashes(prefix, at)
                 data = block.data.tobytes()
                 pieces = [data[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(around.view(np.int64)), pa.array((at - start).astype(np.int32)), pa.array(pieces, pa.binary())], names=["key", "around", "back", "piece"]
+                    [pa.array(key.view(np.int64)), pa.array(around.view(np.int64)), pa.array((at - start).astype(np.int32)), pa.array(pieces, pa.binary()), pa.array(in_bitmap(wanted.value[1], key))],
+                    names=["key", "around", "back", "piece", "crowded"],
                 )
 
-    return small_batches(texts).select("row", "text").mapInArrow(run, "key long, around long, back int, piece binary")
+    return small_batches(texts).select("row", "text").mapInArrow(run, "key long, around long, back int, piece binary, crowded boolean")
 
 
 def find_repeats(texts: DataFrame) -> DataFrame:
@@ -307,9 +354,10 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     found = written(anchor_rows(texts, bitmap(keys)))
     around = found.groupBy("key", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "at")).alias("one"))
     around = written(around.select("key", "around", "n", "one.row", "one.at"))
-    mixed = around.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1").select("key")
-    single = around.join(mixed, "key").select("row", "at")
-    partly = sort_around(cut_pieces(texts, bitmap(single.select(F.col("row").bitwiseXOR(F.col("at") * F.lit(PLACE_STEP)).alias("place")))))
+    mixed = written(around.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1"))
+    places = around.join(mixed, "key").select(F.col("row").bitwiseXOR(F.col("at") * F.lit(PLACE_STEP)).alias("place"))
+    pieces = written(cut_pieces(texts, bitmap(places), bitmap(mixed.where(F.col("kinds") > CROWD).select("key"))))
+    partly = sort_around(pieces.where("not crowded").drop("crowded")).unionByName(count_around(pieces.where("crowded").drop("crowded")))
     # Surroundings that occur twice are repeated from end to end, as far as they reach within the text.
     whole = around.where("n > 1").select("key", "around", F.lit(-REACH).alias("low"), F.lit(LENGTH).alias("high"))
     once = around.where("n = 1").select("key", "around").join(partly, ["key", "around"])

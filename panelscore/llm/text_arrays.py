@@ -40,7 +40,7 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82E
 LOWER_VALUES = BYTE_VALUES[_LOWER]
 
 
-def _power_table(n: int, way: str) -> np.ndarray:
+def power_table(n: int, way: str) -> np.ndarray:
     if len(_powers[way]) < n:
         step = np.full(max(n, BLOCK_BYTES + 1), _BASE if way == "up" else _BASE_INVERSE, np.uint64)
         step[0] = 1
@@ -56,13 +56,13 @@ def prefix_hashes(data: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndar
 def prefix_sums(values: np.ndarray) -> np.ndarray:
     """As prefix_hashes, from one 64-bit value for each item."""
     out = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _power_table(len(values), "up"), out=out[1:])
+    np.cumsum(values * power_table(len(values), "up"), out=out[1:])
     return out
 
 
 def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each span [start, end): equal spans have equal hashes wherever they lie."""
-    return (prefix[ends] - prefix[starts]) * _power_table(len(prefix), "down")[starts]
+    return (prefix[ends] - prefix[starts]) * power_table(len(prefix), "down")[starts]
 
 
 @dataclass

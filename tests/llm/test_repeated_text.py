@@ -36,10 +36,11 @@ def test_odd_rows_match_a_plain_count(spark, rows):
     check(spark, [r[1] for r in rows])
 
 
-@pytest.mark.parametrize("sort_rows", [1 << 14, 50])
-def test_passages_of_all_lengths_and_edits(spark, monkeypatch, sort_rows):
+@pytest.mark.parametrize(("sort_rows", "crowd"), [(1 << 14, 1000), (50, 1000), (50, 5)])
+def test_passages_of_all_lengths_and_edits(spark, monkeypatch, sort_rows, crowd):
     """Passages around 200 bytes between other text, near copies, and texts that repeat themselves."""
     monkeypatch.setattr(repeated_text, "SORT_ROWS", sort_rows)
+    monkeypatch.setattr(repeated_text, "CROWD", crowd)
     rng = random.Random(8)
     noise = lambda n: "".join(rng.choices("abcdefg é", k=n))
     texts = []

@@ -62,7 +62,7 @@ def is_unreadable(c) -> Column:
 def trunc_div(a, b) -> Column:
     """Integer division of two long columns, truncated toward zero; NULL if b is 0 or NULL."""
     a, b = _col(a), _col(b)
-    return F.when(b != 0, ((a - a % b) / b).cast("long"))
+    return F.when(b != 0, F.call_function("div", a, b))
 
 
 def to_cents(x) -> Column:

@@ -1,21 +1,17 @@
 """Joining small per-indicator tables to the fact rows.
 
 A table derived from the panel (coverage, bounds) carries no size statistics,
-so the planner would shuffle the fact rows to join it. Its size is therefore
-checked once: it is cached, counted, and broadcast only below a row limit;
-above the limit the planner's shuffle join is kept.
+so the planner would shuffle the fact rows to join it. Once it is cached, its
+size in bytes is known and the planner picks the join by that size.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 200_000
 
-
-def small_dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """df marked for broadcast when it has at most max_rows rows, else df unchanged."""
+def small_dimension(df: DataFrame) -> DataFrame:
+    """df, cached and filled, so that its size in bytes decides how it is joined."""
     cached = df.cache()
-    n = cached.count()
-    return F.broadcast(cached) if n <= max_rows else cached
+    cached.count()
+    return cached

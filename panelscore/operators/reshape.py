@@ -73,30 +73,11 @@ def unpivot_cells(wide: DataFrame, years: Iterable[int] | None = None, ids: Sequ
     )
 
 
-# Up to this many year columns the cells are parsed into one array per row;
-# beyond it the array's generated code takes longer to compile than it saves.
-ARRAY_FORM_MAX_COLUMNS = 32
-
-
 def long_panel(wide: DataFrame, years: Iterable[int] | None = None, ids: Sequence[str] = ID_COLUMNS) -> DataFrame:
     """Readable cells as (identifiers, Year int, Value double); blank and bad cells give no row.
 
-    For a narrow set of years each row's cells are parsed once into an array
-    of (Year, Value) structs, the missing ones are dropped inside the array and
-    the rest exploded: every cell is trimmed, matched and cast exactly once.
-    For many years the unpivot form is used, which keeps the generated code
-    small (the pushed-down NULL filter then re-parses present cells).
+    Only the year columns asked for are read; the plan is the same for any number of them.
     """
-    cols = year_columns(wide, YEARS if years is None else years)
-    if len(cols) <= ARRAY_FORM_MAX_COLUMNS:
-        cells = F.array(
-            *[
-                F.struct(F.lit(int(c.strip("[]"))).alias("Year"), parse_number(F.col(f"`{c}`")).alias("Value"))
-                for c in cols
-            ]
-        )
-        present = F.filter(cells, lambda cell: cell["Value"].isNotNull())
-        return wide.select(*ids, F.inline(present))
     cells = unpivot_cells(wide, years, ids).filter(F.col("Raw_Text").isNotNull())
     parsed = cells.select(*ids, "Year", parse_number("Raw_Text").alias("Value"))
     return parsed.filter(F.col("Value").isNotNull())

@@ -16,7 +16,7 @@ from panelscore.operators import analytics, classify, direction_model, keys, nor
 from panelscore.plans.end_to_end import run_scoring_job
 from panelscore.plans.pipeline import PanelInputs, ScoringPlan
 from panelscore.sources.store import TableStore, new_run_id, work_root
-from panelscore.sources.tables import inputs_run_id, read_table, table_path
+from panelscore.sources.tables import read_table, table_path
 from panelscore.streaming.revisions import RevisionStream
 
 # Default moment for panel_as_of: the middle of the feed's release period.
@@ -147,7 +147,7 @@ def indicator_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = _plan(spark, tables_dir)
     i = plan.inputs
     return analytics.indicator_catalog(
-        i.series_meta, plan.lookup, plan.direction, i.direction_overrides, i.series_notes, plan.long
+        i.series_meta, plan.lookup, plan.direction, i.direction_overrides, read_table(spark, tables_dir, "series_notes"), plan.long
     )
 
 
@@ -256,11 +256,11 @@ def scores_detailed_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.top_countries(_plan(spark, tables_dir).scores, 2025, 20)
+    return report.top_countries(_plan(spark, tables_dir).scores_of_year(2025), 2025, 20)
 
 
 def tier_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.tier_distribution(_plan(spark, tables_dir).scores, 2025)
+    return report.tier_distribution(_plan(spark, tables_dir).scores_of_year(2025), 2025)
 
 
 def country_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,14 +304,14 @@ def export_scores_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _end_to_end(spark: SparkSession, tables_dir: str):
     out = work_root(spark, "panelscore-jobs", hashlib.sha1(tables_dir.encode()).hexdigest()[:10], "end_to_end")
     paths = [table_path(tables_dir, t) for t in ("panel_raw", "series_meta", "direction_overrides")]
-    return run_scoring_job(spark, *paths, out, run_id=inputs_run_id(spark, paths))
+    return run_scoring_job(spark, *paths, out)
 
 
 def score_panel_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job: stored tables, key reports and published views; returns the scores.
 
-    The run id follows the inputs, so calling it again over unchanged inputs
-    reuses the finished tables, and a stopped run resumes where it stopped.
+    Every call is a new run that replaces all tables. To resume a stopped run,
+    call run_scoring_job with its run id.
     """
     return _end_to_end(spark, tables_dir).scores
 

@@ -29,25 +29,14 @@ class PanelInputs:
     panel_raw: DataFrame
     series_meta: DataFrame
     direction_overrides: DataFrame
-    series_notes: DataFrame | None = None
-    panel_revisions: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, base: str) -> PanelInputs:
         """Inputs stored as <base>/<table>.parquet."""
-
-        def optional(name):
-            try:
-                return read_table(spark, base, name)
-            except Exception:  # a table the job can run without
-                return None
-
         return cls(
             panel_raw=read_table(spark, base, "panel_raw"),
             series_meta=read_table(spark, base, "series_meta"),
             direction_overrides=read_table(spark, base, "direction_overrides"),
-            series_notes=optional("series_notes"),
-            panel_revisions=optional("panel_revisions"),
         )
 
 
@@ -89,7 +78,7 @@ class ScoringPlan:
     def long_scored_years(self) -> DataFrame:
         """Long rows of the years scoring reads; only those year columns are scanned."""
         if self._long_override is not None:
-            return self._long_override.filter(self._long_override["Year"] >= self.first_needed_year)
+            return reshape.filter_years(self._long_override, self.first_needed_year)
         return reshape.long_panel(self.wide, years=range(self.first_needed_year, LAST_YEAR + 1))
 
     @cached_property
@@ -126,6 +115,10 @@ class ScoringPlan:
     def scores_variant(self, missing: str = "zero") -> DataFrame:
         return score.country_scores(self.normalized, self.config, missing)
 
+    def scores_of_year(self, year: int) -> DataFrame:
+        """Scores and tiers of one year; bounds still come from all years, but only this year's rows are ranked."""
+        return score.country_scores(reshape.filter_years(self.normalized, year, year), self.config)
+
     @cached_property
     def scores(self) -> DataFrame:
         return self.scores_variant()

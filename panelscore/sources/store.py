@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
 
@@ -106,10 +107,11 @@ class TableStore:
         sort_keys = [*partition_by, *cluster_by, *[c for c in sort_within if c not in cluster_by]]
         if partition_by:
             # Partition values (years) are few: range partitioning balances tasks by
-            # sampling, splits a hot value over several tasks and gives each task a
-            # contiguous key range, so each file holds few partition values.
+            # sampling and gives each task a contiguous key range, so each file holds
+            # few partition values. The hash of the row splits a hot value over
+            # several tasks even where no sort key does.
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            out = out.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
+            out = out.repartitionByRange(n, *sort_keys, F.xxhash64(*df.columns)).sortWithinPartitions(*sort_keys)
         elif cluster_by:
             # Clustering keys (entity, year) are many and each holds few rows:
             # hashing spreads them evenly without a sampling pass.

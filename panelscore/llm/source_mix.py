@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from panelscore.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACES = " \t\n\x0b\f\r"
 #: Sources are configured one by one, so their totals are few; more than this is refused.
 MAX_SOURCES = 100_000
 SLICES = 4096
@@ -44,6 +45,11 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float,
     return target
 
 
+def word_count(text: str) -> Column:
+    """Words of a text column; each is replaced by one letter, as a list of a long text's words takes much memory."""
+    return F.coalesce(F.length(F.translate(F.regexp_replace(text, WORD, "w"), SPACES, "")), F.lit(0)).cast("long")
+
+
 def draw_key(seed: int) -> Column:
     """What a document's random number comes from."""
     return F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
@@ -59,8 +65,7 @@ def mix_sources(
     scales a document's inclusion odds for the drawn part (default: fragments of
     few words are drawn less often than longer texts).
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = stored(docs.select("doc_id", "source", size.alias("size"), draw_key(seed).alias("draw")))
+    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size"), draw_key(seed).alias("draw")))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size")).limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from panelscore.sources.store import work_root
 
 #: Most bytes of one Arrow batch sent to a Python worker, so that long texts stay within its memory.
-ARROW_BATCH_BYTES = 16 << 20
+ARROW_BATCH_BYTES = 4 << 20
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -438,33 +438,35 @@ def stream_panel_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_scores_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the feed as a stream; after every merged batch the stored scores are refreshed.
 
-    The unrevised long panel is stored once per stream, so each batch only
-    applies the current winners to it and re-scores.
+    The unrevised long panel is stored once per call, so each batch only applies
+    the current winners to it and re-scores. Where no batch is left to merge, the
+    scores are refreshed once, as the panel may have changed or another query may
+    have read the feed.
     """
     plan = _plan(spark, tables_dir)
     stream = _revision_stream(spark, tables_dir)
-    base = TableStore(spark, f"{stream.state_root}/base").ensure(
-        "long", lambda: plan.long, "base", partition_by=["Year"], sort_within=["Country_Code", "Indicator_Code"]
+    base = TableStore(spark, f"{stream.state_root}/base").publish(
+        "long", plan.long, partition_by=["Year"], sort_within=["Country_Code", "Indicator_Code"]
     )
+    refreshed: list[DataFrame] = []
 
-    def refresh(stream: RevisionStream, batch_run: str) -> None:
-        run_scoring_job(
+    def refresh(stream: RevisionStream, batch_run: str | None = None) -> None:
+        result = run_scoring_job(
             spark,
             table_path(tables_dir, "panel_raw"),
             table_path(tables_dir, "series_meta"),
             table_path(tables_dir, "direction_overrides"),
-            f"{stream.state_root}/scores_tables",
-            run_id=batch_run,
+            f"{stream.state_root}/refreshed_scores",
             long=stream.revised_long(base, plan.inputs.series_meta),
             on_overflow="null",
         )
+        refreshed[:] = [result.scores]
 
     stream.after_merge = refresh
     stream.run_available()
-    store = TableStore(spark, f"{stream.state_root}/scores_tables")
-    if not store.exists("scores"):
-        refresh(stream, "b000000000000")
-    return store.read("scores")
+    if not refreshed:
+        refresh(stream)
+    return refreshed[0]
 
 
 def revision_score_impact(spark: SparkSession, tables_dir: str) -> DataFrame:

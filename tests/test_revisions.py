@@ -112,6 +112,27 @@ def test_stream_restart_gives_batch_result(spark, long, meta, tmp_path):
     assert [r.Value for r in again.quarantine().collect()] == [".."]
 
 
+def test_stream_restarts_after_a_stop_behind_the_merge(spark, long, meta, tmp_path):
+    feed_dir, root = tmp_path / "feed", str(tmp_path / "state")
+    feed_df(spark, FEED).coalesce(1).write.parquet(str(feed_dir / "part0"))
+
+    def stop(stream, run):
+        raise RuntimeError("stopped behind the merge")
+
+    with pytest.raises(Exception, match="stopped behind the merge"):
+        RevisionStream(spark, str(feed_dir / "*"), root, after_merge=stop).run_available()
+    followed = []
+    resumed = RevisionStream(spark, str(feed_dir / "*"), root, after_merge=lambda stream, run: followed.append(run))
+    resumed.run_available()
+    assert len(followed) == 1
+    assert _rows(resumed.revised_long(long, meta)) == _rows(revisions.apply_panel_revisions(long, feed_df(spark, FEED), meta))
+    # The state survived as well: an earlier release that comes late does not win.
+    late = ("A", "I.1", 2020, "3", t(1), "REL-202501", "backfill")
+    feed_df(spark, [late]).coalesce(1).write.parquet(str(feed_dir / "part1"))
+    resumed.run_available()
+    assert _rows(resumed.revised_long(long, meta)) == _rows(revisions.apply_panel_revisions(long, feed_df(spark, [*FEED, late]), meta))
+
+
 def test_revision_score_impact_counts_changes(spark):
     from decimal import Decimal as D
 

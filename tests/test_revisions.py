@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelscore.operators import revisions
 from panelscore.operators.reshape import ingest_wide_panel, long_panel
+from panelscore.plans import jobs
 from panelscore.streaming.revisions import RevisionStream
 from tests.builders import panel_raw, revisions as feed_df, series_meta
 
@@ -133,6 +134,15 @@ def test_stream_restarts_after_a_stop_behind_the_merge(spark, long, meta, tmp_pa
     assert _rows(resumed.revised_long(long, meta)) == _rows(revisions.apply_panel_revisions(long, feed_df(spark, [*FEED, late]), meta))
 
 
+def test_streamed_scores_are_current_when_another_query_read_the_feed(spark, sf0001):
+    jobs.stream_panel_revisions(spark, sf0001)
+    columns = ["Country_Code", "Year", "ESG_Score", "ESG_Tier"]
+    streamed = jobs.stream_scores_refresh(spark, sf0001).select(columns)
+    want = jobs.incremental_score_refresh(spark, sf0001).select(columns)
+    assert streamed.count() > 0
+    assert streamed.exceptAll(want).isEmpty() and want.exceptAll(streamed).isEmpty()
+
+
 def test_revision_score_impact_counts_changes(spark):
     from decimal import Decimal as D
 

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelscore.llm.context_tree import GRAMS, count_training, held_out, learn_bytes, log_kt, score_texts, weight_tree
+from panelscore.llm import context_tree
+from panelscore.llm.context_tree import GRAMS, count_training, held_out, learn_bytes, log_kt, mix_levels, score_texts, weigh_levels
 
 
 def plain_tree(counts: dict[str, tuple[int, int]], depth: int, context: str = "") -> float:
@@ -30,8 +31,11 @@ def test_kt_and_mixed_estimates_match_the_recursion():
             zeros, ones = counts.get(c := history[i - d : i], (0, 0))
             counts[c] = (zeros + (history[i] == "A"), ones + (history[i] == "B"))
     code = {c: sum(ord(x) << (8 * (len(c) - 1 - k)) for k, x in enumerate(c)) for c in counts}
-    rows = [(len(c), code[c], bit, n[bit]) for c, n in counts.items() for bit in (0, 1) if n[bit]]
-    found = dict(zip([r[:3] for r in rows], weight_tree(*(np.array(x) for x in zip(*rows, strict=True))), strict=True))
+    deepest = sorted((code[c], c) for c in counts if len(c) == 2)
+    seen = np.array([counts[c] for _, c in deepest], float).T
+    levels = weigh_levels(np.array([x for x, _ in deepest], np.uint64), seen, log_kt(*seen), 2, 0)
+    one = list(mix_levels(levels, np.zeros(1), np.ones(1)))[2][0]
+    found = {(2, x, 1): math.log10(p) for (x, c), p in zip(deepest, one, strict=True) if counts[c][1]}
     # The next symbol's probability is the ratio of the weighted probabilities with and without it.
     for last in ("AA", "AB", "BA", "BB"):
         more = {c: (a, b + 1) if last.endswith(c) else (a, b) for c, (a, b) in counts.items()}
@@ -66,3 +70,10 @@ def test_no_training_texts_repeated_rows_and_an_empty_table(docs, no_docs, rows)
     assert score_texts(no_docs, docs).count() == 0
     twice = score_texts(docs.unionByName(docs), no_docs).collect()
     assert len(twice) == 2 * len(rows) and {round(r.bits_per_byte, 4) for r in twice} == {8.0}
+
+
+def test_scores_do_not_depend_on_how_many_contexts_a_task_holds(docs, monkeypatch):
+    training = docs.where(~held_out(F.col("doc_id")))
+    whole = {r.doc_id: r.score for r in score_texts(docs, training).collect()}
+    monkeypatch.setattr(context_tree, "MAX_ENTRIES", 20)
+    assert {r.doc_id: r.score for r in score_texts(docs, training).collect()} == pytest.approx(whole, rel=1e-5)

@@ -3,9 +3,10 @@
 A text is a vector of hashed n-grams of two to four bytes over its letters, in
 lower case, weighted by TF-IDF and scaled to length one. Each language has a few
 centroids, found by clustering a bounded sample of labelled documents. A text
-gets the language of the centroid with the highest cosine. One that lies much
-farther from it than any sample document of the language is rejected, unless it
-has too few n-grams for the distance to mean anything.
+gets the language of the centroid with the highest cosine. Cosines grow with the
+number of distinct n-grams, so a text is rejected when it lies much farther from the
+centroid than the language's sample documents of its size usually do, unless it has
+too few n-grams for the distance to mean anything.
 
 Nulls: a null text, or one without letters, is "und" with score 0 and rejected.
 Rows without lang are classified but not learned from; with no labelled rows at
@@ -34,10 +35,15 @@ SAMPLE_PER_LANGUAGE = 300
 CENTROIDS = 3
 SLOT_BITS = 13
 SLOTS = 1 << SLOT_BITS
-#: A text is rejected below this share of the lowest cosine among its language's sample documents.
-REJECT_SHARE = 0.5
+#: A text is rejected below this share of the median cosine of its language's sample documents of its size.
+REJECT_SHARE = 0.4
+#: A centroid of a smaller share of the sample stands for odd documents, not for the language.
+LEAST_SHARE = 0.05
 #: Fewer distinct n-grams than this are too few to reject a text.
 MIN_GRAMS = 100
+#: Numbers of distinct n-grams, as powers of two, at which the usual cosine is kept; and the fewest documents that give one.
+SIZES = np.linspace(np.log2(MIN_GRAMS), SLOT_BITS, 14)
+FEW = 5
 
 _CODE = np.arange(256)
 LETTER = np.where((_CODE >= 128) | ((_CODE >= 97) & (_CODE <= 122)), _CODE, 32).astype(np.uint32)
@@ -69,8 +75,25 @@ def unit_vector(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return vector / max(float(np.linalg.norm(vector)), 1e-9)
 
 
-def cluster(vectors: np.ndarray, k: int) -> tuple[np.ndarray, float]:
-    """Spherical k-means from far-apart starts: centroids of length one, and the lowest cosine of a vector to its own."""
+def usual_cosines(grams: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """The median cosine at each of SIZES, from documents with so many distinct n-grams; zeros without any of MIN_GRAMS."""
+    order = np.argsort(grams)
+    order = order[grams[order] >= MIN_GRAMS]
+    if not len(order):
+        return np.zeros(len(SIZES))
+    size, cosines = np.log2(grams[order]), cosines[order]
+    cuts = [0]
+    for at in np.flatnonzero(np.diff(np.floor(size))) + 1:
+        if at - cuts[-1] >= FEW and len(size) - at >= FEW:
+            cuts.append(int(at))
+    middle = [float(np.median(x)) for x in np.split(size, cuts[1:])]
+    usual = [float(np.median(x)) for x in np.split(cosines, cuts[1:])]
+    # A part of a text has a cosine that falls with the root of its n-grams.
+    return np.interp(SIZES, middle, usual) * np.minimum(1.0, 2 ** ((SIZES - middle[0]) / 2))
+
+
+def cluster(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spherical k-means from far-apart starts: centroids of length one, and the usual cosines of vectors to their own."""
     centres = [vectors.mean(axis=0)]
     for _ in range(1, min(k, len(vectors))):
         centres.append(vectors[np.argmin(np.max(vectors @ np.array(centres).T, axis=1))])
@@ -80,15 +103,16 @@ def cluster(vectors: np.ndarray, k: int) -> tuple[np.ndarray, float]:
         nearest = np.argmax(vectors @ centres.T, axis=1)
         centres = np.array([vectors[nearest == i].mean(axis=0) if (nearest == i).any() else centres[i] for i in range(len(centres))])
     centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
-    long = (vectors > 0).sum(axis=1) >= MIN_GRAMS
-    return centres, float(np.max(vectors[long] @ centres.T, axis=1).min(initial=1.0)) if long.any() else 0.0
+    members = np.bincount(np.argmax(vectors @ centres.T, axis=1), minlength=len(centres))
+    centres = centres[members >= LEAST_SHARE * len(vectors)]
+    return centres, usual_cosines((vectors > 0).sum(axis=1), np.max(vectors @ centres.T, axis=1))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
     centroids: np.ndarray
-    floors: np.ndarray
+    usual: np.ndarray
     idf: np.ndarray
 
     def predict(self, counts: np.ndarray) -> tuple[str, float, bool]:
@@ -96,7 +120,8 @@ class LanguageModel:
         cosines = self.centroids @ unit_vector(counts, self.idf)
         best = int(np.argmax(cosines))
         score = float(min(max(cosines[best], 0.0), 1.0))
-        return self.languages[best], score, score < REJECT_SHARE * self.floors[best] and np.count_nonzero(counts) >= MIN_GRAMS
+        grams = np.count_nonzero(counts)
+        return self.languages[best], score, bool(grams >= MIN_GRAMS and score < REJECT_SHARE * np.interp(np.log2(grams), SIZES, self.usual[best]))
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel | None:
@@ -126,11 +151,12 @@ def learn_languages(docs: DataFrame) -> LanguageModel | None:
     idf = (np.log((1 + found["docs"].sum()) / (1 + df)) + 0.1).astype(np.float32)
 
     def centres(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        found, floor = cluster(np.array([unit_vector(x, idf) for x in matrix(rows)]), CENTROIDS)
-        return pd.DataFrame({"lang": [key[0]] * len(found), "centre": [x.astype(np.float32).tobytes() for x in found], "floor": floor})
+        found, usual = cluster(np.array([unit_vector(x, idf) for x in matrix(rows)]), CENTROIDS)
+        return pd.DataFrame({"lang": [key[0]] * len(found), "centre": [x.astype(np.float32).tobytes() for x in found], "usual": [usual.tobytes()] * len(found)})
 
-    fitted = sample.groupBy("lang").applyInPandas(centres, "lang string, centre binary, floor double").toPandas().sort_values(["lang", "centre"])
-    return LanguageModel(list(fitted["lang"]), np.array([np.frombuffer(x, np.float32) for x in fitted["centre"]]), fitted["floor"].to_numpy(), idf)
+    fitted = sample.groupBy("lang").applyInPandas(centres, "lang string, centre binary, usual binary").toPandas().sort_values(["lang", "centre"])
+    centroids, usual = (np.array([np.frombuffer(x, kind) for x in fitted[c]]) for c, kind in (("centre", np.float32), ("usual", np.float64)))
+    return LanguageModel(list(fitted["lang"]), centroids, usual, idf)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

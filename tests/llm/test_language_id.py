@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +39,22 @@ def test_a_text_unlike_all_languages_is_rejected(spark, texts):
     assert {r.doc_id: r.rejected for r in identify_languages(odd, learn_languages(texts)).collect()} == {1: True, 2: False}
 
 
+def test_strings_of_random_letters_are_rejected_and_short_texts_are_not(spark):
+    """The languages, the odd documents labelled with them and the random strings are made up for this test."""
+    rng = random.Random(8)
+    letters = lambda n: " ".join("".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9))) for _ in range(n))
+    words = {lang: ["".join(rng.choice(first) + rng.choice(second) for _ in range(rng.randint(1, 4))) for _ in range(400)]
+             for lang, first, second in (("aa", "bdgklmnprst", "aeio"), ("bb", ["sch", "v", "tr", "z", "h", "n", "r"], ["ij", "u", "oe", "en", "a"]))}
+    text = lambda lang, n: " ".join(rng.choices(words[lang], k=n))
+    rows = [(i, text(lang, rng.choice([15, 40, 150, 400])), lang) for i in range(300) for lang in [("aa", "bb")[i % 2]]]
+    rows += [(300 + i, letters(25), ("aa", "bb")[i % 2]) for i in range(8)]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    noise = [x for n in (400, 3000, 20000) for x in (letters(n // 6), base64.b64encode(rng.randbytes(n)).decode(), rng.randbytes(n).hex())]
+    clean = [text(lang, n) for lang in words for n in (12, 20, 60, 1000) for _ in range(10)]
+    found = identify_languages(spark.createDataFrame(list(enumerate(noise + clean)), "doc_id long, text string"), model).collect()
+    assert {r.doc_id for r in found if r.rejected} == set(range(len(noise)))
+
+
 def test_no_labels_odd_rows_and_an_empty_table(docs, no_docs, rows):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert learn_languages(unlabelled) is None

@@ -4,8 +4,10 @@ A rule allows or blocks a host, its subdomains and the paths under a prefix; the
 longest rule that fits a url decides. Hosts that rules allow are seeds of trust,
 hosts that they block are seeds of distrust. Trust follows links forward (a
 trusted host vouches for what it links to), distrust follows them backward (who
-links to a blocked host is suspect). A host whose distrust exceeds its trust by
-more than the threshold is blocked.
+links to a blocked host is suspect). As a score is split over all links of the host
+that it comes from, it is judged as a share of what would have reached the host if
+every host were a seed. A host whose share of distrust exceeds its share of trust
+by more than the threshold is blocked.
 
 Nulls: a null url, or one without "://", has an empty host and path, fits no rule
 and is allowed unless its host "" has gathered distrust. Null html has no links.
@@ -72,8 +74,10 @@ def spread_trust(hosts: DataFrame, links: DataFrame, damping: float = 0.85, roun
     """Personalised PageRank of trust along links and of distrust against them.
 
     hosts: host, trust, distrust (the seeds). links: source, target, n. Returns
-    host, trust, distrust in units of a lone seed's own score. Both run as one
-    rank over a doubled graph, one join and one grouping per round.
+    host, trust, distrust in units of a lone seed's own score, and trust_share and
+    distrust_share: the seed itself, or what arrived as a share of what would have
+    with every host a full seed, whichever is more. Both run as one rank over a
+    doubled graph, one join and one grouping per round.
     """
     out = links.groupBy("source").agg(F.sum("n").alias("total"))
     into = links.groupBy("target").agg(F.sum("n").alias("total"))
@@ -84,19 +88,25 @@ def spread_trust(hosts: DataFrame, links: DataFrame, damping: float = 0.85, roun
         F.lit(False).alias("good"), F.col("target").alias("host"), F.col("source").alias("to"), (F.col("n") / F.col("total")).alias("share")
     )
     edges = stored(forward.unionByName(backward))
-    seeds = stored(
-        hosts.select("host", F.explode(F.create_map(F.lit(True), "trust", F.lit(False), "distrust")).alias("good", "score")).where("score > 0")
-    )
+    given = hosts.select("host", F.explode(F.create_map(F.lit(True), "trust", F.lit(False), "distrust")).alias("good", "seed")).where("seed > 0")
+    linked = edges.select(F.explode(F.array("host", "to")).alias("host"), "good").distinct().withColumn("seed", F.lit(0.0))
+    nothing = F.lit(0.0)
+    seeds = stored(given.unionByName(linked).groupBy("host", "good").agg(F.sum("seed").alias("seed")).withColumns({"got": nothing, "most": nothing}))
     rank = seeds
     for turn in range(rounds if not edges.isEmpty() else 0):
-        passed = rank.join(edges, ["host", "good"]).select(F.col("to").alias("host"), "good", (F.col("score") * F.col("share") * damping).alias("score"))
-        rank = seeds.unionByName(passed).groupBy("host", "good").agg(F.sum("score").alias("score"))
+        weight = F.col("share") * damping
+        passed = rank.join(edges, ["host", "good"]).select(
+            F.col("to").alias("host"), "good", nothing.alias("seed"), ((F.col("seed") + F.col("got")) * weight).alias("got"), ((1 + F.col("most")) * weight).alias("most")
+        )
+        rank = seeds.unionByName(passed).groupBy("host", "good").agg(*[F.sum(c).alias(c) for c in ("seed", "got", "most")])
         if turn % 5 == 4:
             rank = stored(rank)
-    return rank.groupBy("host").agg(
-        F.sum(F.when(F.col("good"), F.col("score")).otherwise(0.0)).alias("trust"),
-        F.sum(F.when(~F.col("good"), F.col("score")).otherwise(0.0)).alias("distrust"),
-    )
+    score = F.col("seed") + F.col("got")
+    share = F.greatest("seed", F.when(F.col("most") > 0, F.col("got") / F.col("most")).otherwise(0.0))
+    return rank.groupBy("host").agg(*[
+        F.sum(F.when(F.col("good") == good, value).otherwise(0.0)).alias(name)
+        for name, good, value in (("trust", True, score), ("distrust", False, score), ("trust_share", True, share), ("distrust_share", False, share))
+    ])
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = REVIEWED_RULES, threshold: float = 0.5) -> DataFrame:
@@ -112,7 +122,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = REVIEWED_RULES, thresho
     links = links.groupBy("source", "target").agg(F.count("*").alias("n"))
     scores = spread_trust(hosts, links)
     judged = ruled.select("page_id", "host", "path", "fit").join(scores, "host", "left")
-    gap = F.coalesce(F.col("distrust"), F.lit(0.0)) - F.coalesce(F.col("trust"), F.lit(0.0))
+    gap = F.coalesce(F.col("distrust_share"), F.lit(0.0)) - F.coalesce(F.col("trust_share"), F.lit(0.0))
     return judged.select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"),
         F.coalesce(F.col("fit.verdict"), F.when(gap > threshold, "block").otherwise("allow")).alias("verdict"),

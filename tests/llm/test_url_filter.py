@@ -35,11 +35,19 @@ def test_a_host_that_links_to_blocked_hosts_is_blocked(spark):
     rows = [(0, "http://bad.net/fr/1", "<p>"), (1, "http://shady.org/1", '<a href="http://bad.net/fr/1">'), (2, "http://fine.org/1", '<a href="/fr/1">'),
             (3, "http://good.com/", "<a href='http://named.org/x'>"), (4, "http://named.org/", '<a href="//BAD.net/">')]
     found = {r.host: r for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found["shady.org"].verdict == "allow" and found["shady.org"].distrust == pytest.approx(0.425)
+    assert found["shady.org"].verdict == "block" and found["shady.org"].distrust == pytest.approx(0.425)
+    assert {h for h, r in found.items() if r.verdict == "block"} == {"bad.net", "shady.org"}
     assert found["named.org"].trust == pytest.approx(0.85) and found["fine.org"].distrust == 0
     assert found["bad.net"].distrust == pytest.approx(1)
 
 
+def test_many_links_to_a_blocked_host_do_not_clear_those_who_link(spark):
+    rows = [(0, "http://bad.net/fr/1", "<p>"), *[(i, f"http://h{i}.org/", '<a href="http://bad.net/">') for i in range(1, 101)],
+            (101, "http://mixed.org/", '<a href="http://bad.net/">' + "".join(f'<a href="http://fine{i}.org/">' for i in range(9)))]
+    found = {r.host: r.verdict for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {h for h, v in found.items() if v == "allow"} == {"mixed.org"}
+
+
 def test_trust_matches_a_plain_power_iteration(spark):
     links = {("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 1, ("c", "a"): 3}
     seeds = {"a": (1.0, 0.0), "b": (0.0, 0.5), "c": (0.0, 0.0)}

@@ -1,17 +1,21 @@
 """Joining small per-indicator tables to the fact rows.
 
 A table derived from the panel (coverage, bounds) carries no size statistics,
-so the planner would shuffle the fact rows to join it. Once it is cached, its
-size in bytes is known and the planner picks the join by that size.
+so the planner would shuffle the fact rows to join it. Once it is written, its
+size in bytes is known, and the planner broadcasts it or not by that size.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+from panelscore.sources.store import work_root
+
 
 def small_dimension(df: DataFrame) -> DataFrame:
-    """df, cached and filled, so that its size in bytes decides how it is joined."""
-    cached = df.cache()
-    cached.count()
-    return cached
+    """df, written to the shared work folder and read back, so that its size in bytes decides how it is joined."""
+    path = work_root(df.sparkSession, "dimensions", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

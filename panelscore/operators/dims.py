@@ -7,15 +7,11 @@ size in bytes is known, and the planner broadcasts it or not by that size.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 
-from panelscore.sources.store import work_root
+from panelscore.sources.store import written
 
 
 def small_dimension(df: DataFrame) -> DataFrame:
-    """df, written to the shared work folder and read back, so that its size in bytes decides how it is joined."""
-    path = work_root(df.sparkSession, "dimensions", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """df, written and read back, so that its size in bytes decides how it is joined."""
+    return written(df)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from panelscore.operators import analytics, classify, direction_model, keys, normalize, profile, report, reshape, revisions, score
 from panelscore.plans.end_to_end import run_scoring_job
 from panelscore.plans.pipeline import PanelInputs, ScoringPlan
-from panelscore.sources.store import TableStore, new_run_id, work_root
+from panelscore.plans.score_store import ScoreStore
+from panelscore.sources.store import TableStore, fingerprint, new_run_id, work_root, written
 from panelscore.sources.tables import read_table, table_path
 from panelscore.streaming.revisions import RevisionStream
 
@@ -394,7 +395,7 @@ def apply_panel_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def panel_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = _plan(spark, tables_dir)
-    return revisions.apply_panel_revisions(plan.long, _feed(spark, tables_dir), plan.inputs.series_meta, DEFAULT_AS_OF)
+    return revisions.apply_panel_revisions(written(plan.long), _feed(spark, tables_dir), plan.inputs.series_meta, DEFAULT_AS_OF)
 
 
 def incremental_score_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,32 +423,35 @@ def incremental_score_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     return result.scores
 
 
-def _revision_stream(spark: SparkSession, tables_dir: str, after_merge=None) -> RevisionStream:
-    root = work_root(spark, "panelscore-jobs", hashlib.sha1(tables_dir.encode()).hexdigest()[:10], "stream")
-    return RevisionStream(spark, table_path(tables_dir, "panel_revisions"), root, after_merge=after_merge)
+def maintain_score_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the lasting score tables and dashboard views up to date; one row per table and view."""
+    root = work_root(spark, "panelscore-jobs", hashlib.sha1(tables_dir.encode()).hexdigest()[:10], "score_store")
+    paths = [table_path(tables_dir, t) for t in ("panel_raw", "series_meta", "direction_overrides", "panel_revisions")]
+    return ScoreStore(spark, root).refresh(*paths)
+
+
+def _revision_stream(spark: SparkSession, tables_dir: str, plan: ScoringPlan) -> RevisionStream:
+    """The revision stream over the present panel; a changed panel or metadata table begins a new one."""
+    feed = table_path(tables_dir, "panel_revisions")
+    state = fingerprint(spark, table_path(tables_dir, "panel_raw"), table_path(tables_dir, "series_meta"))
+    root = work_root(spark, "panelscore-jobs", hashlib.sha1(feed.encode()).hexdigest()[:10], "stream", state)
+    return RevisionStream(spark, feed, root, plan.long, plan.inputs.series_meta)
 
 
 def stream_panel_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read the feed as a stream (resuming saved progress) and return the revised long panel."""
-    plan = _plan(spark, tables_dir)
-    stream = _revision_stream(spark, tables_dir)
+    """Read the feed as a stream (resuming saved progress) and return the stored revised long panel."""
+    stream = _revision_stream(spark, tables_dir, _plan(spark, tables_dir))
     stream.run_available()
-    return stream.revised_long(plan.long, plan.inputs.series_meta)
+    return stream.revised_long()
 
 
 def stream_scores_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the feed as a stream; after every merged batch the stored scores are refreshed.
 
-    The unrevised long panel is stored once per call, so each batch only applies
-    the current winners to it and re-scores. Where no batch is left to merge, the
-    scores are refreshed once, as the panel may have changed or another query may
-    have read the feed.
+    Where no batch is left to merge, the scores are refreshed once, as another
+    query may have read the feed.
     """
-    plan = _plan(spark, tables_dir)
-    stream = _revision_stream(spark, tables_dir)
-    base = TableStore(spark, f"{stream.state_root}/base").publish(
-        "long", plan.long, partition_by=["Year"], sort_within=["Country_Code", "Indicator_Code"]
-    )
+    stream = _revision_stream(spark, tables_dir, _plan(spark, tables_dir))
     refreshed: list[DataFrame] = []
 
     def refresh(stream: RevisionStream, batch_run: str | None = None) -> None:
@@ -457,7 +461,7 @@ def stream_scores_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
             table_path(tables_dir, "series_meta"),
             table_path(tables_dir, "direction_overrides"),
             f"{stream.state_root}/refreshed_scores",
-            long=stream.revised_long(base, plan.inputs.series_meta),
+            long=stream.revised_long(),
             on_overflow="null",
         )
         refreshed[:] = [result.scores]
@@ -472,8 +476,8 @@ def stream_scores_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revision_score_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year, entities whose composite score or tier the revision feed changes."""
     plan = _plan(spark, tables_dir)
-    revised_long = revisions.apply_panel_revisions(plan.long, _feed(spark, tables_dir), plan.inputs.series_meta)
-    revised = plan.with_long(revised_long)
+    revised_long = revisions.apply_panel_revisions(written(plan.long), _feed(spark, tables_dir), plan.inputs.series_meta)
+    revised = plan.with_long(written(revised_long))
     after = score.country_scores(revised.normalized_variant(on_overflow="null"), plan.config)
     return analytics.revision_score_impact(plan.scores, after)
 

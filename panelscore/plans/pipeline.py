@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.config import DEFAULT, LAST_YEAR, ScoringConfig
 from panelscore.operators import classify, normalize, reshape, score
+from panelscore.sources.store import written
 from panelscore.sources.tables import read_table
 
 
@@ -53,7 +54,7 @@ class ScoringPlan:
         return cls(PanelInputs.from_folder(spark, base), config)
 
     def with_long(self, long: DataFrame) -> ScoringPlan:
-        """The same plan over another long panel (e.g. one with revisions applied)."""
+        """The same plan over another stored long panel (e.g. one with revisions applied)."""
         return ScoringPlan(self.inputs, self.config, long)
 
     @cached_property
@@ -81,6 +82,11 @@ class ScoringPlan:
             return reshape.filter_years(self._long_override, self.first_needed_year)
         return reshape.long_panel(self.wide, years=range(self.first_needed_year, LAST_YEAR + 1))
 
+    @cached_property
+    def parsed_scored_years(self) -> DataFrame:
+        """As long_scored_years, stored once: statistics and scoring then share one pass over the panel's text."""
+        return self.long_scored_years if self._long_override is not None else written(self.long_scored_years)
+
     @cached_property
     def lookup(self) -> DataFrame:
         return classify.category_lookup(self.inputs.series_meta, self.config)
@@ -98,15 +104,15 @@ class ScoringPlan:
     @cached_property
     def coverage_grid(self) -> DataFrame:
         return normalize.indicator_coverage_grid(
-            self.long_scored_years, self.config.score_from_year, self.config.coverage_threshold
+            self.parsed_scored_years, self.config.score_from_year, self.config.coverage_threshold
         )
 
     def context(self, gate: str = "rows") -> DataFrame:
         grid = self.coverage_grid if gate == "grid" else None
-        return normalize.indicator_context(self.long_scored_years, self.lookup, self.direction, self.config, grid)
+        return normalize.indicator_context(self.parsed_scored_years, self.lookup, self.direction, self.config, grid)
 
     def normalized_variant(self, gate: str = "rows", clamp: bool = False, on_overflow: str = "error") -> DataFrame:
-        return normalize.normalize(self.long_scored_years, self.context(gate), self.config, clamp, on_overflow)
+        return normalize.normalize(self.parsed_scored_years, self.context(gate), self.config, clamp, on_overflow)
 
     @cached_property
     def normalized(self) -> DataFrame:

@@ -45,6 +45,10 @@ class TableStore:
         done = [n for n in names if self._fs.exists(self._Path(f"{self.root}/{name}/{n}/{SUCCESS}"))]
         return sorted(done)
 
+    def folders(self, path: str) -> list[str]:
+        """Names of the folders right below path."""
+        return [s.getPath().getName() for s in self._fs.listStatus(self._Path(path)) if s.isDirectory()]
+
     def current_path(self, name: str, run_id: str | None = None) -> str | None:
         """Folder of the newest finished attempt, optionally of one run."""
         done = self._attempts(name)
@@ -150,3 +154,17 @@ def work_root(spark: SparkSession, *parts: str) -> str:
     elif sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return "/".join([root.rstrip("/"), *parts])
+
+
+def written(df: DataFrame) -> DataFrame:
+    """df, written once to a new table in the shared work folder and read back, so that several uses share one computation."""
+    path = work_root(df.sparkSession, "written", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A name for the present state of the files under paths: any file added, removed or rewritten changes it."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    state = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("state")).first()
+    return f"{state.n:x}_{(state.state or 0) % (1 << 64):016x}"

@@ -57,7 +57,28 @@ REVISIONS_SCHEMA = T.StructType(
     ]
 )
 
+ENTITY_META_SCHEMA = T.StructType(
+    [
+        T.StructField("Country_Code", T.StringType(), True),
+        T.StructField("Entity_Type", T.StringType(), True),
+        T.StructField("Region", T.StringType(), True),
+        T.StructField("Income_Group", T.StringType(), True),
+    ]
+)
+
+#: Declared types of the stored result tables, by table.
+STORED_SCHEMAS = {
+    "lookup": "Indicator_Code string, ESG_Category string",
+    "direction": "Indicator_Code string, Unit string, Directionality string, Rationale string",
+    "coverage": "Indicator_Code string, Total_Records bigint, Non_Null_Records bigint, Coverage_Pct decimal(5,2), Meets_Threshold boolean",
+    "normalized": "Indicator_Code string, Country_Name string, Country_Code string, Year int, Value decimal(18,6), ESG_Category string, "
+    "Min_Value decimal(18,6), Max_Value decimal(18,6), Directionality string, Normalized_Score decimal(5,2)",
+    "scores": "Country_Name string, Country_Code string, Year int, E_Score decimal(5,2), S_Score decimal(5,2), G_Score decimal(5,2), "
+    "ESG_Score decimal(5,2), ESG_Tier string, E_Indicator_Count bigint, S_Indicator_Count bigint, G_Indicator_Count bigint",
+}
+
 SCHEMAS = {
+    "entity_meta": ENTITY_META_SCHEMA,
     "panel_raw": PANEL_RAW_SCHEMA,
     "series_meta": SERIES_META_SCHEMA,
     "direction_overrides": OVERRIDES_SCHEMA,

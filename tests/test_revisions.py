@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelscore.operators import revisions
 from panelscore.operators.reshape import ingest_wide_panel, long_panel
 from panelscore.plans import jobs
+from panelscore.streaming.panel import LONG_SCHEMA, RevisedPanel
 from panelscore.streaming.revisions import RevisionStream
 from tests.builders import panel_raw, revisions as feed_df, series_meta
 
@@ -95,21 +96,21 @@ def test_stream_restart_gives_batch_result(spark, long, meta, tmp_path):
     chunks = [FEED[:3], FEED[3:6], FEED[6:]]
     feed_df(spark, chunks[0]).coalesce(1).write.parquet(str(feed_dir / "part0"))
     root = str(tmp_path / "state")
-    first = RevisionStream(spark, str(feed_dir / "*"), root, max_files_per_trigger=1)
+    first = RevisionStream(spark, str(feed_dir / "*"), root, long, meta, max_files_per_trigger=1)
     first.run_available()
-    partial = _rows(first.revised_long(long, meta))
+    partial = _rows(first.revised_long())
     # The run stops; more of the feed arrives; a new run resumes from the saved progress.
     for i in (1, 2):
         feed_df(spark, chunks[i]).coalesce(1).write.parquet(str(feed_dir / f"part{i}"))
-    resumed = RevisionStream(spark, str(feed_dir / "*"), root, max_files_per_trigger=1)
+    resumed = RevisionStream(spark, str(feed_dir / "*"), root, long, meta, max_files_per_trigger=1)
     resumed.run_available()
     want = _rows(revisions.apply_panel_revisions(long, feed_df(spark, FEED), meta))
     assert partial != want
-    assert _rows(resumed.revised_long(long, meta)) == want
+    assert _rows(resumed.revised_long()) == want
     # Running again with nothing new changes nothing.
-    again = RevisionStream(spark, str(feed_dir / "*"), root, max_files_per_trigger=1)
+    again = RevisionStream(spark, str(feed_dir / "*"), root, long, meta, max_files_per_trigger=1)
     again.run_available()
-    assert _rows(again.revised_long(long, meta)) == want
+    assert _rows(again.revised_long()) == want
     assert [r.Value for r in again.quarantine().collect()] == [".."]
 
 
@@ -121,17 +122,38 @@ def test_stream_restarts_after_a_stop_behind_the_merge(spark, long, meta, tmp_pa
         raise RuntimeError("stopped behind the merge")
 
     with pytest.raises(Exception, match="stopped behind the merge"):
-        RevisionStream(spark, str(feed_dir / "*"), root, after_merge=stop).run_available()
+        RevisionStream(spark, str(feed_dir / "*"), root, long, meta, after_merge=stop).run_available()
     followed = []
-    resumed = RevisionStream(spark, str(feed_dir / "*"), root, after_merge=lambda stream, run: followed.append(run))
+    resumed = RevisionStream(spark, str(feed_dir / "*"), root, long, meta, after_merge=lambda stream, run: followed.append(run))
     resumed.run_available()
     assert len(followed) == 1
-    assert _rows(resumed.revised_long(long, meta)) == _rows(revisions.apply_panel_revisions(long, feed_df(spark, FEED), meta))
+    assert _rows(resumed.revised_long()) == _rows(revisions.apply_panel_revisions(long, feed_df(spark, FEED), meta))
     # The state survived as well: an earlier release that comes late does not win.
     late = ("A", "I.1", 2020, "3", t(1), "REL-202501", "backfill")
     feed_df(spark, [late]).coalesce(1).write.parquet(str(feed_dir / "part1"))
     resumed.run_available()
-    assert _rows(resumed.revised_long(long, meta)) == _rows(revisions.apply_panel_revisions(long, feed_df(spark, [*FEED, late]), meta))
+    assert _rows(resumed.revised_long()) == _rows(revisions.apply_panel_revisions(long, feed_df(spark, [*FEED, late]), meta))
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    rows = [(f"Name {e}", f"E{e}", "Name of I.1", "I.1", y, float(e)) for e in range(40) for y in (2020, 2021)]
+    long = spark.createDataFrame(rows, LONG_SCHEMA)
+    panel = RevisedPanel(spark, str(tmp_path / "panel"), buckets=8)
+    panel.begin(long)
+    before = panel.manifest.current()["folders"]
+    changed = spark.createDataFrame([("E3", "I.1", 2020, None), ("E3", "I.1", 2021, 7.0), ("NEW", "I.9", 2020, 1.0)], "Country_Code string, Indicator_Code string, Year int, Value double")
+    assert panel.merge(changed, 0)
+    after = panel.manifest.current()["folders"]
+    assert 1 <= sum(before.get(b) != path for b, path in after.items()) <= 2
+    want = [r for r in rows if r[1] != "E3"] + [("Name 3", "E3", "Name of I.1", "I.1", 2021, 7.0), (None, "NEW", None, "I.9", 2020, 1.0)]
+    assert _rows(panel.read()) == sorted(want, key=str)
+    # A replayed batch and a batch without rows change nothing.
+    assert not panel.merge(changed, 0)
+    assert panel.merge(changed.limit(0), 1)
+    assert panel.manifest.current()["folders"] == after
+    # Withdrawing every row leaves an empty table.
+    assert panel.merge(panel.read().select("Country_Code", "Indicator_Code", "Year", F.lit(None).cast("double").alias("Value")), 2)
+    assert panel.read().count() == 0
 
 
 def test_streamed_scores_are_current_when_another_query_read_the_feed(spark, sf0001):

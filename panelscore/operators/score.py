@@ -39,15 +39,17 @@ def pillar_means(normalized: DataFrame, pillars=DEFAULT.pillars) -> DataFrame:
     for p in pillars:
         hit = (F.col("ESG_Category") == p) & cents.isNotNull()
         aggs.append(F.sum(F.when(hit, cents)).alias(f"_{p}_sum"))
-        aggs.append(F.count(F.when(hit, F.lit(1))).alias(f"{p}_Indicator_Count"))
-    grouped = normalized.groupBy("Country_Code", "Year").agg(*aggs)
-    means = [
-        F.when(F.col(f"{p}_Indicator_Count") > 0, trunc_div(F.col(f"_{p}_sum") * 10000, F.col(f"{p}_Indicator_Count")))
-        .alias(f"_{p}_mean")
-        for p in pillars
-    ]
-    counts = [F.col(f"{p}_Indicator_Count") for p in pillars]
-    return grouped.select("Country_Name", "Country_Code", "Year", *means, *counts)
+        aggs.append(F.count(F.when(hit, F.lit(1))).alias(f"_{p}_n"))
+    grouped = means_of_sums(normalized.groupBy("Country_Code", "Year").agg(*aggs), pillars)
+    counts = [F.col(f"_{p}_n").alias(f"{p}_Indicator_Count") for p in pillars]
+    return grouped.select("Country_Name", "Country_Code", "Year", *[f"_{p}_mean" for p in pillars], *counts)
+
+
+def means_of_sums(sums: DataFrame, pillars=DEFAULT.pillars) -> DataFrame:
+    """sums with the mean of each pillar in millionths, from its sum of cents and its count; NULL without scores."""
+    return sums.withColumns(
+        {f"_{p}_mean": F.when(F.col(f"_{p}_n") > 0, trunc_div(F.col(f"_{p}_sum") * 10000, F.col(f"_{p}_n"))) for p in pillars}
+    )
 
 
 def composite_millionths(pillars=DEFAULT.pillars, missing: str = "zero"):

@@ -12,7 +12,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelscore.operators import analytics, classify, direction_model, keys, normalize, profile, report, reshape, revisions, score
+from panelscore.operators import analytics, classify, direction_model, gaps, impact, keys, normalize, profile, ranks, redundancy, report, reshape
+from panelscore.operators import revisions, score
 from panelscore.plans.end_to_end import run_scoring_job
 from panelscore.plans.pipeline import PanelInputs, ScoringPlan
 from panelscore.plans.score_store import ScoreStore
@@ -302,6 +303,33 @@ def export_scores_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.publish("scores_by_year", _plan(spark, tables_dir).scores, partition_by=["Year"])
 
 
+def rank_robustness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best and worst yearly rank of every entity under other pillar weights."""
+    return ranks.rank_robustness(written(score.pillar_means(_plan(spark, tables_dir).normalized)))
+
+
+def peer_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly rank of every country among all countries, its region and its income group."""
+    return ranks.peer_ranks(_plan(spark, tables_dir).scores, read_table(spark, tables_dir, "entity_meta"))
+
+
+def pillar_scores_by_entity_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly mean scores of regions and income groups."""
+    return ranks.pillar_scores_by_entity_group(_plan(spark, tables_dir).scores, read_table(spark, tables_dir, "entity_meta"))
+
+
+def indicator_redundancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of the scores of every two indicators of a pillar."""
+    return redundancy.indicator_redundancy(_plan(spark, tables_dir).normalized)
+
+
+def override_score_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores and tiers that would differ without each direction override."""
+    plan = _plan(spark, tables_dir)
+    units = classify.direction_from_units(plan.inputs.series_meta)
+    return impact.override_score_impact(plan.parsed_scored_years, plan.context(), units, plan.inputs.direction_overrides)
+
+
 def _end_to_end(spark: SparkSession, tables_dir: str):
     out = work_root(spark, "panelscore-jobs", hashlib.sha1(tables_dir.encode()).hexdigest()[:10], "end_to_end")
     paths = [table_path(tables_dir, t) for t in ("panel_raw", "series_meta", "direction_overrides")]
@@ -329,6 +357,11 @@ def entity_data_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.entity_data_gaps(_plan(spark, tables_dir).long)
 
 
+def fill_panel_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every series of the panel without gaps, each estimate marked as such."""
+    return gaps.fill_panel_gaps(_plan(spark, tables_dir).long)
+
+
 def latest_value_per_indicator(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.latest_value_per_indicator(_plan(spark, tables_dir).long)
 

@@ -87,7 +87,8 @@ def repeated_lines(lines: DataFrame, min_docs: int) -> DataFrame:
 
     order = ["key", F.desc("id")]
     named = written(lines.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, "id long, version int, line int, edge long"))
-    edges = named.where("edge is not null").groupBy("edge").agg(F.count_distinct("id").alias("docs"), F.max("id").alias("top")).where(F.col("docs") >= min_docs)
+    # Written, so that its size is known before the join: few keys meet the many lines of a frequent one where these lie.
+    edges = written(named.where("edge is not null").groupBy("edge").agg(F.count_distinct("id").alias("docs"), F.max("id").alias("top")).where(F.col("docs") >= min_docs))
     spread = named.join(edges, "edge").where("id != top")
     return named.where("edge is null").unionByName(spread.select(*named.columns)).select("id", "version", "line")
 

@@ -12,9 +12,10 @@ ranges of key, size, bits and component. Two nodes are compared with each other
 from the top down and dropped when no pair below them can overlap enough. What
 remains is verified on the sets themselves.
 
-A first pass links each class to a few others, which joins large groups of near
-copies without visiting all their pairs; a second pass finds every link between
-components that are still apart. A key of many classes (a common passage) serves
+A first pass compares the classes of a key in small overlapping parts and links each
+to a few others; a second one compares a few classes of each component so found. That
+joins large groups of near copies without visiting all their pairs. A last pass finds
+every link between components that are still apart. A key of many classes (a common passage) serves
 only classes that have few other keys, as all others meet there.
 
 Nulls: a null text, or one without words, has an empty set and links with nothing.
@@ -43,8 +44,10 @@ SIGNATURE_WORDS = 16
 COMMON, ENOUGH = 1000, 12
 #: Keys that two larger sets must share; a pair at the threshold shares fewer with a probability below one in a million.
 SHARED_KEYS = 3
-#: Rows of one signature tree, and children of a node.
-TREE_ROWS, FAN = 1 << 15, 8
+#: Rows of one signature tree, children of a node, and node pairs looked at together.
+TREE_ROWS, FAN, NODE_PAIRS = 1 << 15, 8, 20_000
+#: Rows of a key that the first pass compares with each other, and those of each component that stand for it in the second.
+PART_ROWS, SPOKESMEN = 256, 4
 
 
 def shingle_sets(block: Block) -> Iterator[np.ndarray]:
@@ -86,8 +89,8 @@ def set_rows(docs: DataFrame, whole: bool) -> DataFrame:
     return small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, shape)
 
 
-def tree_pairs(key: np.ndarray, size: np.ndarray, bits: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows under one key, of different groups, whose bitmaps allow a similarity of 3/4; rows are in order of key and size."""
+def tree_pairs(key: np.ndarray, size: np.ndarray, bits: np.ndarray, group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows under one key, of different groups, whose bitmaps allow a similarity of 3/4; keys are in order. They come in parts of bounded size."""
     count = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
     levels = [(key, key, size, size, bits, count, group, group)]
     while len(levels[-1][0]) > 1:
@@ -97,30 +100,37 @@ def tree_pairs(key: np.ndarray, size: np.ndarray, bits: np.ndarray, group: np.nd
             low_key[at], np.maximum.reduceat(high_key, at), np.minimum.reduceat(least, at), np.maximum.reduceat(most, at), np.bitwise_or.reduceat(ored, at, axis=0),
             np.minimum.reduceat(fewest, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at),
         ))
-    a = b = np.zeros(min(len(key), 1), np.int64)
-    for depth in range(len(levels) - 1, -1, -1):
+    one, two = np.repeat(np.arange(FAN), FAN), np.tile(np.arange(FAN), FAN)
+
+    def descend(depth: int, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         low_key, high_key, least, most, ored, fewest, low, high = levels[depth]
-        if depth < len(levels) - 1:
-            n = len(low_key)
-            a, b = (np.repeat(a, FAN * FAN) * FAN + np.tile(np.repeat(np.arange(FAN), FAN), len(a)), np.repeat(b, FAN * FAN) * FAN + np.tile(np.arange(FAN), len(a) * FAN))
-            fits = (a <= b) & (b < n)
-            a, b = a[fits], b[fits]
-        fits = (low_key[b] <= high_key[a]) & (3 * least[b] <= 4 * most[a]) & (3 * least[a] <= 4 * most[b])
-        fits &= ~((low[a] == high[a]) & (low[b] == high[b]) & (low[a] == low[b]))
-        a, b = a[fits], b[fits]
-        kept = []
-        for i in range(0, len(a), 200_000):
-            x, y = a[i : i + 200_000], b[i : i + 200_000]
+        for i in range(0, len(a), NODE_PAIRS):
+            x, y = a[i : i + NODE_PAIRS], b[i : i + NODE_PAIRS]
+            fits = (low_key[y] <= high_key[x]) & (3 * least[y] <= 4 * most[x]) & (3 * least[x] <= 4 * most[y])
+            fits &= ~((low[x] == high[x]) & (low[y] == high[y]) & (low[x] == low[y]))
+            x, y = x[fits], y[fits]
             shared = np.bitwise_count(ored[x] & ored[y]).sum(axis=1, dtype=np.int64)
             # Each bit of one set that the other side lacks is a shingle outside the overlap.
-            kept.append((4 * (fewest[x] - shared) <= most[x]) & (4 * (fewest[y] - shared) <= most[y]))
-            if not depth:
+            fits = (4 * (fewest[x] - shared) <= most[x]) & (4 * (fewest[y] - shared) <= most[y])
+            if depth:
+                x, y = x[fits], y[fits]
+                x, y = (x[:, None] * FAN + one).ravel(), (y[:, None] * FAN + two).ravel()
+                fits = (x <= y) & (y < len(levels[depth - 1][0]))
+                yield from descend(depth - 1, x[fits], y[fits])
+            else:
                 overlap = np.minimum(most[x] - fewest[x], most[y] - fewest[y]) + shared
-                kept[-1] &= 7 * overlap >= 3 * (most[x] + most[y])
-        fits = np.concatenate(kept) if kept else np.zeros(0, bool)
-        a, b = a[fits], b[fits]
-    apart = a != b
-    return a[apart], b[apart]
+                fits &= (7 * overlap >= 3 * (most[x] + most[y])) & (x != y)
+                yield x[fits], y[fits]
+
+    root = np.zeros(min(len(key), 1), np.int64)
+    yield from descend(len(levels) - 1, root, root)
+
+
+def parts_of(key: np.ndarray, size: int, shift: int) -> np.ndarray:
+    """A number for each row that grows at every new key, and within a key after every size rows, the first time after size - shift."""
+    new = np.append(True, key[1:] != key[:-1])
+    rank = np.arange(len(key)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+    return np.cumsum(new | ((rank + shift) % size == 0))
 
 
 def share_keys(keys: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -146,56 +156,79 @@ def under_first_key(keys: np.ndarray, served: np.ndarray, key: np.ndarray, a: np
     return out
 
 
-def candidates(postings: DataFrame, spanning: bool) -> DataFrame:
-    """Distinct pairs of classes (a, b) to verify; with spanning, only as many as connect what may be similar."""
+def candidates(postings: DataFrame, spanning: bool, part: int = PART_ROWS) -> DataFrame:
+    """Distinct pairs of classes (a, b) to verify.
+
+    With spanning, only as many as connect what may be similar: the rows of a key are
+    compared in parts of bounded size, each half in common with the next.
+    """
 
-    def compare(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(held).combine_chunks()
+    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         key, size, own, group = (np.asarray(rows[c]) for c in ("key", "n_shingles", "class", "component"))
         bits = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint64).reshape(-1, SIGNATURE_WORDS)
         keys = rows["keys"].combine_chunks()
         length = np.diff(np.asarray(keys.offsets))
         padded = np.zeros((len(key), KEYS), np.int64)
         padded[np.arange(KEYS) < length[:, None]] = np.asarray(keys.flatten())
-        a, b = tree_pairs(key, size, bits, group)
-        enough = share_keys(padded, size, a, b)
-        a, b = a[enough], b[enough]
-        if not spanning:
-            once = under_first_key(padded, np.asarray(rows["served"], np.int64), key, a, b)
-            a, b = a[once], b[once]
-        elif len(a):
-            # Under each key every row keeps its first and its nearest partner only.
-            order = np.lexsort((a, b))
-            a, b = a[order], b[order]
-            ends = np.append(True, b[1:] != b[:-1]) | np.append(b[1:] != b[:-1], True)
-            a, b = a[ends], b[ends]
-        a, b = own[a], own[b]
-        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
-        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+        def batch(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+            a, b = own[a], own[b]
+            pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
+            pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+        if spanning:
+            # Every row keeps the first and the nearest partner of its part only.
+            for shift in (0, part // 2):
+                first, nearest = np.full(len(key), len(key)), np.full(len(key), -1)
+                for a, b in tree_pairs(parts_of(key, part, shift), size, bits, group):
+                    enough = share_keys(padded, size, a, b)
+                    np.minimum.at(first, b[enough], a[enough])
+                    np.maximum.at(nearest, b[enough], a[enough])
+                b = np.flatnonzero(nearest >= 0)
+                yield batch(np.concatenate([first[b], nearest[b]]), np.concatenate([b, b]))
+            return
+        served = np.asarray(rows["served"], np.int64)
+        for a, b in tree_pairs(key, size, bits, group):
+            enough = share_keys(padded, size, a, b)
+            a, b = a[enough], b[enough]
+            once = under_first_key(padded, served, key, a, b)
+            if once.any():
+                yield batch(a[once], b[once])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        rows = 0
-        for batch in batches:
-            if not len(batch):
+        rows, most = 0, max(TREE_ROWS, 2 * part) if spanning else TREE_ROWS
+        for own in batches:
+            if not len(own):
                 continue
-            held.append(batch)
-            rows += len(batch)
-            if rows < TREE_ROWS:
+            held.append(own)
+            rows += len(own)
+            if rows < most:
                 continue
-            # The last key may go on in the next batch: its rows wait for it.
-            key = np.concatenate([np.asarray(b["key"]) for b in held])
-            cut = int(np.searchsorted(key, key[-1]))
+            whole = pa.Table.from_batches(held).combine_chunks()
+            if spanning:
+                # The next rows may belong to the last part.
+                cut, kept = rows, rows - part
+            else:
+                # The last key may go on in the next batch: its rows wait for it.
+                key = np.asarray(whole["key"])
+                cut = kept = int(np.searchsorted(key, key[-1]))
             if cut:
-                whole = pa.Table.from_batches(held).combine_chunks()
-                yield compare(whole.slice(0, cut).to_batches())
-                held = whole.slice(cut).to_batches()
-                rows -= cut
+                yield from compare(whole.slice(0, cut).combine_chunks())
+                held = whole.slice(kept).to_batches()
+                rows -= kept
         if held:
-            yield compare(held)
-
-    ordered = postings.select("key", "n_shingles", "class", "component", "signature", "keys", "served").repartition("key").sortWithinPartitions("key", "n_shingles", "class")
+            yield from compare(pa.Table.from_batches(held).combine_chunks())
+
+    rows = postings.select("key", "n_shingles", "class", "component", "signature", "keys", "served")
+    if spanning:
+        # Ranges also cut within a key, so that one with very many classes spreads over tasks.
+        order = ["key", "n_shingles", "class"]
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    else:
+        # Classes of one component lie together, so that the tree drops them together.
+        ordered = rows.repartition("key").sortWithinPartitions("key", "component", "n_shingles", "class")
     return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
@@ -218,7 +251,15 @@ def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame
     return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def join_shingles(docs: DataFrame) -> DataFrame:
+def between_components(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of shared under keys where several components meet, with their component."""
+    groups = components(links).withColumnRenamed("id", "class")
+    rows = shared.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    mixed = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
+    return rows.join(mixed, "key")
+
+
+def join_shingles(docs: DataFrame, part: int = PART_ROWS) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id that links reach) of every document."""
     rows = stored(set_rows(docs, whole=False))
     full = rows.where("n_shingles > 0")
@@ -234,11 +275,12 @@ def join_shingles(docs: DataFrame) -> DataFrame:
     shared = shared.withColumn("served", F.sum(F.expr("shiftleft(1, place)")).over(others))
     shared = stored(shared.select("key", "place", "served", "class", "n_shingles", "signature", "keys"))
 
-    links = stored(verified(candidates(shared.where("place < 3").withColumn("component", F.col("class")), spanning=True), docs, classes))
-    groups = components(links)
-    apart = shared.join(groups.withColumnRenamed("id", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-    mixed = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    more = verified(stored(candidates(apart.join(mixed, "key"), spanning=False)), docs, classes)
+    links = stored(verified(candidates(shared.where("place < 3").withColumn("component", F.col("class")), spanning=True, part=part), docs, classes))
+    apart = between_components(shared, links)
+    turn = F.row_number().over(Window.partitionBy("key", "component").orderBy("n_shingles", "class"))
+    few = apart.where("place < 3").withColumn("turn", turn).where(F.col("turn") <= SPOKESMEN)
+    links = stored(links.unionByName(verified(stored(candidates(few, spanning=True, part=part)), docs, classes)))
+    more = verified(stored(candidates(between_components(shared, links), spanning=False)), docs, classes)
     groups = components(links.unionByName(more)).withColumnRenamed("id", "class")
 
     named = classes.select("class", "first").join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))

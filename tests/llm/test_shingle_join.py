@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from panelscore.llm import shingle_join
@@ -32,9 +33,9 @@ def plain_components(sets):
     return component
 
 
-def check(spark, texts):
+def check(spark, texts, **options):
     sets = plain_sets(texts)
-    found = join_shingles(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    found = join_shingles(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), **options).collect()
     assert {r.doc_id: r.component_id for r in found} == plain_components(sets)
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in sets.items()}
 
@@ -62,5 +63,28 @@ def test_near_copies_around_the_threshold(spark, monkeypatch, common):
     check(spark, texts)
 
 
+def test_large_groups_of_near_copies_are_compared_in_parts(spark):
+    """Two groups of differing copies of one text, too far apart to link, and texts that link only some of them."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefgh", k=4))
+    base, texts = [word() for _ in range(200)], {}
+    other = [word() if i < 40 else w for i, w in enumerate(base)]
+    for i in range(500):
+        copy = list(base if i % 2 else other)
+        for at in rng.sample(range(40, 200), rng.choice([1, 1, 2, 5])):
+            copy[at] = word()
+        texts[(i * 7919) % 10_007] = " ".join(copy)
+    check(spark, texts, part=16)
+
+
+def test_no_part_of_the_work_lists_all_pairs_of_a_key():
+    n = 6000
+    same = np.ones((n, shingle_join.SIGNATURE_WORDS), np.uint64)
+    parts = [len(a) for a, _ in shingle_join.tree_pairs(np.zeros(n, np.int64), np.full(n, 16), same, np.arange(n))]
+    assert sum(parts) == n * (n - 1) // 2 and max(parts) <= shingle_join.NODE_PAIRS
+    cut = shingle_join.parts_of(np.zeros(n, np.int64), 256, 128)
+    assert np.bincount(cut).max() == 256 and sum(len(a) for a, _ in shingle_join.tree_pairs(cut, np.full(n, 16), same, np.arange(n))) < n * 128
+
+
 def test_an_empty_table(no_docs):
     assert join_shingles(no_docs).count() == 0

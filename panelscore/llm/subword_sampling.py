@@ -41,7 +41,7 @@ BLANK = 0x2581
 LONGEST = 16
 SEEN_BITS = 20
 UNKNOWN_SCORE = -20.0
-BLOCK = 2 << 20
+BLOCK = 1 << 20
 
 
 @dataclass(frozen=True)

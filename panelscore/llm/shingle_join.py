@@ -13,9 +13,9 @@ from the top down and dropped when no pair below them can overlap enough. What
 remains is verified on the sets themselves.
 
 A first pass compares the classes of a key in small overlapping parts and links each
-to a few others; a second one compares a few classes of each component so found. That
-joins large groups of near copies without visiting all their pairs. A last pass finds
-every link between components that are still apart. A key of many classes (a common passage) serves
+to a few others. That joins large groups of near copies without visiting all their
+pairs: where one key's rows are cut between tasks, those of another key go on. A
+second pass finds every link between components that are still apart. A key of many classes (a common passage) serves
 only classes that have few other keys, as all others meet there.
 
 Nulls: a null text, or one without words, has an empty set and links with nothing.
@@ -46,8 +46,8 @@ COMMON, ENOUGH = 1000, 12
 SHARED_KEYS = 3
 #: Rows of one signature tree, children of a node, and node pairs looked at together.
 TREE_ROWS, FAN, NODE_PAIRS = 1 << 15, 8, 20_000
-#: Rows of a key that the first pass compares with each other, and those of each component that stand for it in the second.
-PART_ROWS, SPOKESMEN = 256, 4
+#: Rows of a key that the first pass compares with each other.
+PART_ROWS = 256
 
 
 def shingle_sets(block: Block) -> Iterator[np.ndarray]:
@@ -251,14 +251,6 @@ def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame
     return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def between_components(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows of shared under keys where several components meet, with their component."""
-    groups = components(links).withColumnRenamed("id", "class")
-    rows = shared.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    mixed = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    return rows.join(mixed, "key")
-
-
 def join_shingles(docs: DataFrame, part: int = PART_ROWS) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id that links reach) of every document."""
     rows = stored(set_rows(docs, whole=False))
@@ -276,11 +268,10 @@ def join_shingles(docs: DataFrame, part: int = PART_ROWS) -> DataFrame:
     shared = stored(shared.select("key", "place", "served", "class", "n_shingles", "signature", "keys"))
 
     links = stored(verified(candidates(shared.where("place < 3").withColumn("component", F.col("class")), spanning=True, part=part), docs, classes))
-    apart = between_components(shared, links)
-    turn = F.row_number().over(Window.partitionBy("key", "component").orderBy("n_shingles", "class"))
-    few = apart.where("place < 3").withColumn("turn", turn).where(F.col("turn") <= SPOKESMEN)
-    links = stored(links.unionByName(verified(stored(candidates(few, spanning=True, part=part)), docs, classes)))
-    more = verified(stored(candidates(between_components(shared, links), spanning=False)), docs, classes)
+    groups = components(links)
+    apart = shared.join(groups.withColumnRenamed("id", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
+    mixed = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
+    more = verified(stored(candidates(apart.join(mixed, "key"), spanning=False)), docs, classes)
     groups = components(links.unionByName(more)).withColumnRenamed("id", "class")
 
     named = classes.select("class", "first").join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))

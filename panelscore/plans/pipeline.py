@@ -5,9 +5,10 @@
     series -+- pillar lookup ------------------------------+
             +- direction (unit rules, then overrides) -----+
 
-Each property is a lazy DataFrame; nothing runs until a result is asked for,
-so Catalyst sees the whole plan (pruned year columns, pushed filters). The
-scoring path reads only the year columns it needs from the wide panel.
+Each property is a lazy DataFrame with pruned year columns and pushed filters.
+Only what joins the fact rows is computed ahead: the first use of the normalized
+scores parses the years that scoring needs and stores them, then the small table
+of indicator bounds, which is therefore broadcast by its known size.
 """
 
 from __future__ import annotations

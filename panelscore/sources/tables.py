@@ -7,7 +7,7 @@ header line is a data row, and metadata files with a header and quoted fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 WIDE_COLUMNS = 70
@@ -102,29 +102,34 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(base, name), SCHEMAS[name])
 
 
-def read_wide_csv(spark: SparkSession, path: str, n_cols: int = WIDE_COLUMNS) -> DataFrame:
-    """The wide export as positional text columns column1..columnN, header kept as a data row."""
-    schema = T.StructType([T.StructField(f"column{k}", T.StringType(), True) for k in range(1, n_cols + 1)])
-    return (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+#: Never found in the files. With it, Spark tells an empty field from an empty text in quotes.
+NO_TEXT = "\0"
 
 
-def read_metadata_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A metadata export (series table or series notes): header line, quoted fields, UTF-8."""
+def _csv(spark: SparkSession, schema: T.StructType, header: bool, multi_line: bool) -> DataFrameReader:
+    """Quoted fields with doubled inner quotes; an empty field is NULL, an empty quoted one is empty text.
+
+    Each line is one row, so large files are read in parallel. Only where texts hold line
+    breaks is multi_line needed; every file is then read by one task.
+    """
     return (
         spark.read.schema(schema)
-        .option("header", "true")
+        .option("header", header)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", "true")
+        .option("nullValue", NO_TEXT)
+        .option("multiLine", multi_line)
         .option("encoding", "UTF-8")
         .option("mode", "FAILFAST")
-        .csv(path)
     )
+
+
+def read_wide_csv(spark: SparkSession, path: str, n_cols: int = WIDE_COLUMNS, multi_line: bool = False) -> DataFrame:
+    """The wide export as positional text columns column1..columnN, header kept as a data row."""
+    schema = T.StructType([T.StructField(f"column{k}", T.StringType(), True) for k in range(1, n_cols + 1)])
+    return _csv(spark, schema, False, multi_line).csv(path)
+
+
+def read_metadata_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+    """A metadata export (series table or series notes): header line, quoted fields, UTF-8."""
+    return _csv(spark, schema, True, multi_line).csv(path)

@@ -46,3 +46,11 @@ def test_conform_schema(spark):
     big = spark.createDataFrame([("a", "123456.7")], "name string, v string")
     with pytest.raises(Exception):
         conform_schema(big, schema).collect()
+
+
+def test_exported_lines_keep_their_texts(spark, tmp_path):
+    """Two made-up files, the first with a byte-order mark: quotes, commas, backslashes, blanks, NULL and empty text."""
+    (tmp_path / "a.csv").write_bytes('﻿"Country ""Name""",A\\,,""\r\n'.encode())
+    (tmp_path / "b.csv").write_text(' Åland ,"x, y",1e3,.. \n', encoding="utf-8")
+    rows = {tuple(r) for r in read_wide_csv(spark, str(tmp_path), n_cols=4).collect()}
+    assert rows == {('Country "Name"', "A\\", None, ""), (" Åland ", "x, y", "1e3", ".. ")}

@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelscore.operators import analytics, classify, direction_model, gaps, impact, keys, normalize, profile, ranks, redundancy, report, reshape
+from panelscore.operators import analytics, changes, classify, direction_model, gaps, impact, keys, normalize, profile, ranks, redundancy, report, reshape
 from panelscore.operators import revisions, score
 from panelscore.plans.end_to_end import run_scoring_job
 from panelscore.plans.pipeline import PanelInputs, ScoringPlan
@@ -330,6 +330,17 @@ def override_score_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return impact.override_score_impact(plan.parsed_scored_years, plan.context(), units, plan.inputs.direction_overrides)
 
 
+def extreme_value_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores and tiers that hang on the one entity at each end of an indicator's baseline range."""
+    plan = _plan(spark, tables_dir)
+    return impact.extreme_value_impact(plan.parsed_scored_years, plan.context())
+
+
+def explain_score_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly score changes, split into movement of indicators and the effect of which were reported."""
+    return changes.explain_score_changes(_plan(spark, tables_dir).normalized_variant(on_overflow="null"))
+
+
 def _end_to_end(spark: SparkSession, tables_dir: str):
     out = work_root(spark, "panelscore-jobs", hashlib.sha1(tables_dir.encode()).hexdigest()[:10], "end_to_end")
     paths = [table_path(tables_dir, t) for t in ("panel_raw", "series_meta", "direction_overrides")]
@@ -431,6 +442,16 @@ def panel_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.apply_panel_revisions(written(plan.long), _feed(spark, tables_dir), plan.inputs.series_meta, DEFAULT_AS_OF)
 
 
+def build_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published value with the time span in which it held, stored with the feed's quarantine."""
+    feed = _feed(spark, tables_dir)
+    store = _store(spark, tables_dir, "build_value_history")
+    run = new_run_id()
+    store.publish("revision_quarantine", revisions.revision_quarantine(feed), run)
+    history = revisions.value_history(_plan(spark, tables_dir).long, feed)
+    return store.publish("value_history", history, run, cluster_by=["Country_Code", "Indicator_Code"], sort_within=["Year", "valid_from"])
+
+
 def incremental_score_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores recomputed over the revised panel; stores the revised normalized and scores tables.
 

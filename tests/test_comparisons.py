@@ -1,4 +1,4 @@
-"""Ranks, group means, redundancy, override impact and gap filling against plain Python on a small made-up panel."""
+"""Ranks, group means, redundancy, score changes, impact of overrides and extreme values, and gap filling against plain Python on a small made-up panel."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelscore.operators import classify, gaps, impact, ranks, redundancy, score
+from panelscore.operators import changes, classify, gaps, impact, ranks, redundancy, score
 from panelscore.plans.pipeline import PanelInputs, ScoringPlan
 from panelscore.sources.tables import ENTITY_META_SCHEMA
 
@@ -59,12 +59,17 @@ def normalized(plan):
     return plan.normalized_variant(on_overflow="null").cache()
 
 
-def plain_cents(observations, turned: dict) -> dict:
+def baseline(observations, code: str, without: str | None = None) -> list:
+    """The values of an indicator in the baseline years, optionally without those of one entity."""
+    return [v for (i, y), row in observations.items() if i == code and y >= 2020 for e, v in row.items() if e != without]
+
+
+def plain_cents(observations, turned: dict, ranges: dict | None = None) -> dict:
     """Normalized score in cents by (entity, year, indicator); None where it overflows."""
-    bounds = {c: [v for (i, y), row in observations.items() if i == c and y >= 2020 for v in row.values()] for c in SERIES}
+    ranges = {c: (min(baseline(observations, c)), max(baseline(observations, c))) for c in SERIES} | (ranges or {})
     out = {}
     for (code, year), row in observations.items():
-        lo, hi = min(bounds[code]), max(bounds[code])
+        lo, hi = ranges[code]
         for entity, v in row.items():
             x = (v - lo) / (hi - lo) * 100 if turned.get(code, SERIES[code][3]) == HIGH else (hi - v) / (hi - lo) * 100
             cents = floor(abs(x) * 100 + 0.5) * (1 if x >= 0 else -1)
@@ -82,9 +87,9 @@ def plain_means(cents: dict) -> dict:
     return {k: {p: int(Decimal(sum(v) * 10000) / len(v)) if v else 0 for p, v in own.items()} for k, own in parts.items()}
 
 
-def plain_scores(observations, turned: dict) -> dict:
+def plain_scores(observations, turned: dict, ranges: dict | None = None) -> dict:
     """Composite in cents and tier by (entity, year)."""
-    composite = {k: int(Decimal(sum(m.values())) / 3) for k, m in plain_means(plain_cents(observations, turned)).items()}
+    composite = {k: int(Decimal(sum(m.values())) / 3) for k, m in plain_means(plain_cents(observations, turned, ranges)).items()}
     out = {}
     for year in YEARS:
         order = sorted((k for k in composite if k[1] == year), key=lambda k: (-composite[k], k[0]))
@@ -109,6 +114,54 @@ def test_override_impact_equals_two_full_runs(plan, observations):
     assert want["S.1"][3] > 0
 
 
+def test_extreme_value_impact_equals_two_full_runs(plan, observations):
+    got = {(r.Indicator_Code, r.bound): tuple(r)[2:] for r in impact.extreme_value_impact(plan.parsed_scored_years, plan.context()).collect()}
+    everything, want = plain_scores(observations, TURNED), {}
+    for code, (bound, pick) in product(SERIES, (("min", min), ("max", max))):
+        value = pick(baseline(observations, code))
+        holder = min(e for (i, y), row in observations.items() if i == code and y >= 2020 for e, v in row.items() if v == value)
+        after = pick(baseline(observations, code, holder))
+        ends = {"min": min(baseline(observations, code)), "max": max(baseline(observations, code))} | {bound: after}
+        other = plain_scores(observations, TURNED, {code: (ends["min"], ends["max"])})
+        changes = [abs(everything[k][0] - other[k][0]) for k in everything]
+        tiers = sum(everything[k][1] != other[k][1] for k in everything)
+        want[code, bound] = (value, holder, after, sum(c > 0 for c in changes), tiers, Decimal(max(changes)) / 100)
+    assert got == want
+    assert want["U.1", "min"][3:] == (0, 0, 0) and sum(w[4] for w in want.values()) > 10
+
+
+def test_extreme_values_with_ties_and_lone_entities(spark):
+    rows = [("A", "I", 2021, 1.0), ("B", "I", 2020, 1.0), ("C", "I", 2025, 9.0), ("C", "I", 2019, 99.0), ("A", "J", 2020, 4.0)]
+    long = spark.createDataFrame(rows, "Country_Code string, Indicator_Code string, Year int, Value double")
+    assert {tuple(r) for r in impact.extreme_values(long).collect()} == {
+        ("I", "min", 1.0, "A", 1.0), ("I", "max", 9.0, "C", 1.0), ("J", "min", 4.0, "A", None), ("J", "max", 4.0, "A", None)
+    }
+    assert impact.extreme_values(long.limit(0)).count() == 0
+
+
+def test_score_changes_are_split_by_plain_means(normalized, observations):
+    twice = normalized.unionByName(normalized.filter("Indicator_Code = 'E.1' and Year = 2020"))
+    cents = plain_cents(observations, TURNED)
+    years = defaultdict(set)
+    for entity, year, _ in cents:
+        years[entity].add(year)
+    want = {}
+    for entity, own in years.items():
+        for prev, year in zip(sorted(own), sorted(own)[1:]):
+            for pillar in "ESG":
+                x = {y: {i: v / 100 for (e, yy, i), v in cents.items() if (e, yy) == (entity, y) and v is not None and i[0] == pillar} for y in (prev, year)}
+                rows = {y: [v for i, v in s.items() for _ in range(2 if (i, y) == ("E.1", 2020) else 1)] for y, s in x.items()}
+                mean = {y: sum(v) / len(v) if v else 0 for y, v in rows.items()}
+                kept = x[prev].keys() & x[year].keys()
+                movement = sum(x[year][i] - x[prev][i] for i in kept) / len(kept) / 3 if kept else 0
+                change = (mean[year] - mean[prev]) / 3
+                numbers = [pytest.approx(v, abs=1e-9) for v in (change, movement, change - movement)]
+                want[entity, year, pillar] = (prev, *numbers, len(kept), len(x[year].keys() - kept), len(x[prev].keys() - kept))
+    got = {(r.Country_Code, r.Year, r.pillar): (r.prev_year, r.change, r.movement, r.coverage_effect, r.kept, r.gained, r.lost) for r in changes.explain_score_changes(twice).collect()}
+    assert got == want
+    assert changes.explain_score_changes(normalized.limit(0)).count() == 0
+
+
 def test_rank_robustness_equals_plain_ranks(normalized, observations):
     means = plain_means(plain_cents(observations, TURNED))
     weightings = [(1, 1, 1), *(w for w in product(range(1, 9), repeat=3) if sum(w) == 10)]

@@ -176,3 +176,17 @@ def test_revision_score_impact_counts_changes(spark):
     r = revision_score_impact(before, after).first()
     assert (r.scored_before, r.scored_after, r.score_changed, r.tier_changed) == (2, 2, 1, 0)
     assert r.max_abs_change == D("2.50")
+
+
+def test_value_history_holds_the_panel_of_every_moment(spark, long, meta):
+    feed = [*FEED, ("A", "I.1", 2020, "5", t(6), "REL-202501", "correction"), ("B", "I.1", 2020, "6", t(7), "REL-202501", "correction")]
+    repeated = long.unionByName(long.filter("Country_Code = 'A' and Year = 2020"))
+    history = revisions.value_history(repeated, feed_df(spark, feed[::-1]))
+    key = ("A", "I.1", 2020)
+    spans = [(r.Value, r.valid_from, r.valid_to) for r in history.collect() if tuple(r)[:3] == key]
+    assert sorted(spans, key=str) == sorted([(1.0, None, t(1)), (1.0, None, t(1)), (4.0, t(1), t(2)), (5.0, t(2), t(6)), (5.0, t(6), None)], key=str)
+    for day in range(1, 10):
+        for moment in (t(day), t(day, 12)):
+            held = sorted(map(tuple, revisions.values_at(history, moment).collect()))
+            panel = revisions.apply_panel_revisions(repeated, feed_df(spark, feed), meta, moment)
+            assert held == sorted(map(tuple, panel.select(*revisions.KEY, "Value").collect()))

@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelscore.operators import analytics, changes, classify, direction_model, gaps, impact, keys, normalize, profile, ranks, redundancy, report, reshape
+from panelscore.operators import analytics, changes, classify, direction_model, estimates, gaps, impact, keys, normalize, profile, ranks, redundancy, report, reshape
 from panelscore.operators import revisions, score
 from panelscore.plans.end_to_end import run_scoring_job
 from panelscore.plans.pipeline import PanelInputs, ScoringPlan
@@ -341,6 +341,11 @@ def explain_score_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.explain_score_changes(_plan(spark, tables_dir).normalized_variant(on_overflow="null"))
 
 
+def estimate_unreported_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Baseline scores of every entity on every indicator, estimated where it reported none."""
+    return estimates.estimate_unreported_indicators(_plan(spark, tables_dir).normalized_variant(on_overflow="null"))
+
+
 def _end_to_end(spark: SparkSession, tables_dir: str):
     out = work_root(spark, "panelscore-jobs", hashlib.sha1(tables_dir.encode()).hexdigest()[:10], "end_to_end")
     paths = [table_path(tables_dir, t) for t in ("panel_raw", "series_meta", "direction_overrides")]

@@ -12,8 +12,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelscore.operators import analytics, changes, classify, direction_model, estimates, gaps, impact, keys, normalize, profile, ranks, redundancy, report, reshape
-from panelscore.operators import revisions, score
+from panelscore.operators import analytics, changes, classify, direction_model, estimates, gaps, impact, keys, normalize, peers, profile, ranks, redundancy, report
+from panelscore.operators import reshape, revisions, score
 from panelscore.plans.end_to_end import run_scoring_job
 from panelscore.plans.pipeline import PanelInputs, ScoringPlan
 from panelscore.plans.score_store import ScoreStore
@@ -346,6 +346,12 @@ def estimate_unreported_indicators(spark: SparkSession, tables_dir: str) -> Data
     return estimates.estimate_unreported_indicators(_plan(spark, tables_dir).normalized_variant(on_overflow="null"))
 
 
+def find_peer_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every country the ten with the most similar indicator scores."""
+    normalized = _plan(spark, tables_dir).normalized_variant(on_overflow="null")
+    return peers.find_peer_countries(normalized, read_table(spark, tables_dir, "entity_meta"))
+
+
 def _end_to_end(spark: SparkSession, tables_dir: str):
     out = work_root(spark, "panelscore-jobs", hashlib.sha1(tables_dir.encode()).hexdigest()[:10], "end_to_end")
     paths = [table_path(tables_dir, t) for t in ("panel_raw", "series_meta", "direction_overrides")]

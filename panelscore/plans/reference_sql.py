@@ -303,6 +303,17 @@ STATEMENTS = {
     ),
     "build_normalized_scores": (["normalized"], f"SELECT {NORMALIZED_COLS} FROM normalized"),
     "normalized_scores_overflow_null": (["normalized"], f"SELECT {NORMALIZED_COLS} FROM normalized"),
+    "find_peer_countries": (
+        ["normalized"],
+        "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY Country_Code ORDER BY distance, peer_code)::INT AS rank FROM ("
+        "WITH x AS (SELECT Country_Code, Indicator_Code, avg(Normalized_Score::DOUBLE) AS x FROM normalized "
+        "SEMI JOIN (SELECT Country_Code FROM entity_meta WHERE Entity_Type = 'Country') USING (Country_Code) "
+        "WHERE Year BETWEEN 2020 AND 2025 AND ESG_Category IN ('E', 'S', 'G') AND Normalized_Score IS NOT NULL GROUP BY ALL), "
+        "k AS (SELECT Country_Code, count(*) AS own FROM x GROUP BY ALL) "
+        "SELECT a.Country_Code, b.Country_Code AS peer_code, round(sqrt(avg((a.x - b.x) ** 2)), 6) AS distance, count(*) AS shared_indicators "
+        "FROM x a JOIN x b ON a.Indicator_Code = b.Indicator_Code AND a.Country_Code <> b.Country_Code JOIN k ON k.Country_Code = a.Country_Code "
+        "GROUP BY a.Country_Code, b.Country_Code HAVING 2 * count(*) >= any_value(own))) WHERE rank <= 10",
+    ),
     "normalized_detail_view": (
         ["normalized", "direction"],
         "SELECT n.Country_Name, n.Country_Code, n.Year, n.Indicator_Code, n.ESG_Category, n.Value AS Raw_Value, "

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("panel_raw", "series_meta", "direction_overrides", "series_notes", "panel_revisions")
+TABLES = ("panel_raw", "series_meta", "direction_overrides", "series_notes", "panel_revisions", "entity_meta")
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

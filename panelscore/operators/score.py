@@ -9,6 +9,8 @@ an exact distributed position within the year (see ordinal.position_within).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,18 +33,33 @@ SCORE_COLUMNS = (
 )
 
 
-def pillar_means(normalized: DataFrame, pillars=DEFAULT.pillars) -> DataFrame:
-    """Per Country_Code and Year: smallest name, and for each pillar the count of
-    scored rows and the mean score in millionths (truncated toward zero; NULL if none)."""
+def pillar_sums(normalized: DataFrame, pillars=DEFAULT.pillars, also_by: Sequence[str] = ()) -> DataFrame:
+    """Per Country_Code and Year (and the columns also_by): smallest name, and for each pillar
+    the sum in cents and the count of scored rows."""
     cents = decimal_to_cents("Normalized_Score")
     aggs = [F.min("Country_Name").alias("Country_Name")]
     for p in pillars:
         hit = (F.col("ESG_Category") == p) & cents.isNotNull()
         aggs.append(F.sum(F.when(hit, cents)).alias(f"_{p}_sum"))
         aggs.append(F.count(F.when(hit, F.lit(1))).alias(f"_{p}_n"))
-    grouped = means_of_sums(normalized.groupBy("Country_Code", "Year").agg(*aggs), pillars)
+    return normalized.groupBy(*also_by, "Country_Code", "Year").agg(*aggs)
+
+
+def pillar_means(normalized: DataFrame, pillars=DEFAULT.pillars) -> DataFrame:
+    """Per Country_Code and Year: smallest name, and for each pillar the count of
+    scored rows and the mean score in millionths (truncated toward zero; NULL if none)."""
+    return _counted_means(pillar_sums(normalized, pillars), pillars)
+
+
+def means_of_shares(shares: DataFrame, pillars=DEFAULT.pillars) -> DataFrame:
+    """As pillar_means, from pillar sums that were taken over separate parts of the normalized rows."""
+    totals = [F.sum(c).alias(c) for p in pillars for c in (f"_{p}_sum", f"_{p}_n")]
+    return _counted_means(shares.groupBy("Country_Code", "Year").agg(F.min("Country_Name").alias("Country_Name"), *totals), pillars)
+
+
+def _counted_means(sums: DataFrame, pillars) -> DataFrame:
     counts = [F.col(f"_{p}_n").alias(f"{p}_Indicator_Count") for p in pillars]
-    return grouped.select("Country_Name", "Country_Code", "Year", *[f"_{p}_mean" for p in pillars], *counts)
+    return means_of_sums(sums, pillars).select("Country_Name", "Country_Code", "Year", *[f"_{p}_mean" for p in pillars], *counts)
 
 
 def means_of_sums(sums: DataFrame, pillars=DEFAULT.pillars) -> DataFrame:
@@ -85,10 +102,16 @@ def country_scores(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """The scores table: pillar scores, composite, tier and counts per entity and year."""
+    return scores_of_means(pillar_means(normalized, config.pillars), config, missing, num_partitions)
+
+
+def scores_of_means(
+    means: DataFrame, config: ScoringConfig = DEFAULT, missing: str = "zero", num_partitions: int | None = None
+) -> DataFrame:
+    """The scores table from the pillar means of whole years."""
     pillars = config.pillars
-    means = pillar_means(normalized, pillars).withColumn("_c", composite_millionths(pillars, missing))
     ranked = position_within(
-        means,
+        means.withColumn("_c", composite_millionths(pillars, missing)),
         ["Year"],
         [F.col("_c").desc(), F.col("Country_Code").asc_nulls_first()],
         out="_pos",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.operators import analytics, changes, classify, direction_model, estimates, gaps, impact, keys, normalize, peers, profile, ranks, redundancy, report
 from panelscore.operators import reshape, revisions, score
+from panelscore.plans.current_scores import CurrentScores
 from panelscore.plans.end_to_end import run_scoring_job
 from panelscore.plans.pipeline import PanelInputs, ScoringPlan
 from panelscore.plans.score_store import ScoreStore
@@ -464,7 +465,7 @@ def build_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_score_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores recomputed over the revised panel; stores the revised normalized and scores tables.
+    """Stored scores brought up to the revised panel; only indicators and years that changed since the last call are scored again.
 
     Revised values can lie far outside an indicator's baseline range, so a
     score that does not fit +-999.99 is stored as NULL (and reported) rather
@@ -472,20 +473,8 @@ def incremental_score_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     plan = _plan(spark, tables_dir)
     out = work_root(spark, "panelscore-jobs", hashlib.sha1(tables_dir.encode()).hexdigest()[:10], "refresh")
-    base = TableStore(spark, out).publish(
-        "base_long", plan.long, partition_by=["Year"], sort_within=["Country_Code", "Indicator_Code"]
-    )
-    revised = revisions.apply_panel_revisions(base, _feed(spark, tables_dir), plan.inputs.series_meta)
-    result = run_scoring_job(
-        spark,
-        table_path(tables_dir, "panel_raw"),
-        table_path(tables_dir, "series_meta"),
-        table_path(tables_dir, "direction_overrides"),
-        out,
-        long=revised,
-        on_overflow="null",
-    )
-    return result.scores
+    revised = revisions.apply_panel_revisions(written(plan.long), _feed(spark, tables_dir), plan.inputs.series_meta)
+    return CurrentScores(spark, f"{out}/current_scores").refresh(plan.with_long(written(revised)))
 
 
 def maintain_score_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -511,31 +500,17 @@ def stream_panel_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_scores_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read the feed as a stream; after every merged batch the stored scores are refreshed.
+    """Read the feed as a stream; after every merged batch the scores that it touches are refreshed.
 
-    Where no batch is left to merge, the scores are refreshed once, as another
-    query may have read the feed.
+    They are refreshed once more at the end, which finds nothing to do unless another
+    query has read the feed.
     """
-    stream = _revision_stream(spark, tables_dir, _plan(spark, tables_dir))
-    refreshed: list[DataFrame] = []
-
-    def refresh(stream: RevisionStream, batch_run: str | None = None) -> None:
-        result = run_scoring_job(
-            spark,
-            table_path(tables_dir, "panel_raw"),
-            table_path(tables_dir, "series_meta"),
-            table_path(tables_dir, "direction_overrides"),
-            f"{stream.state_root}/refreshed_scores",
-            long=stream.revised_long(),
-            on_overflow="null",
-        )
-        refreshed[:] = [result.scores]
-
-    stream.after_merge = refresh
+    plan = _plan(spark, tables_dir)
+    stream = _revision_stream(spark, tables_dir, plan)
+    current = CurrentScores(spark, f"{stream.state_root}/current_scores")
+    stream.after_merge = lambda stream, run: current.refresh(plan.with_long(stream.revised_long()))
     stream.run_available()
-    if not refreshed:
-        refresh(stream)
-    return refreshed[0]
+    return current.refresh(plan.with_long(stream.revised_long()))
 
 
 def revision_score_impact(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
@@ -128,6 +128,13 @@ class TableStore:
         writer.parquet(path)
         return self._read_back(path, df, partition_by)
 
+    def publish_parts(self, name: str, df: DataFrame, part: Column, sort_within: Sequence[str] = ()) -> dict[str, str]:
+        """Write df with one folder for each value of part; the folder of every value that has rows."""
+        run = new_run_id()
+        self.publish(name, df.withColumn("part", part), run, partition_by=["part"], sort_within=sort_within)
+        path = self.current_path(name, run)
+        return {folder.removeprefix("part="): f"{path}/{folder}" for folder in self.folders(path)}
+
     def _read_back(self, path: str, df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         read = self.spark.read.schema(df.schema)
         if partition_by:

@@ -41,8 +41,9 @@ REACH = 24
 CORE = LENGTH - REACH
 #: Most different surroundings of one anchor that are sorted in one task.
 CROWD = 1000
-#: Size of the bitmaps that tell tasks which anchors matter; where they fill up, tasks pass on more than is needed.
-FILTER_BITS = 25
+#: The filters that tell tasks which anchors matter have at least this many bits for each hash, and set this many of them:
+#: of the anchors that do not matter, less than 1 in 400 pass, however many there are.
+FILTER_BITS, FILTER_PLACES = 16, 4
 #: Spreads places in a text over the bits of its row's hash.
 PLACE_STEP = 2654435761
 SPREAD, HIGH_HALF = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xFFFFFFFF00000000)
@@ -89,19 +90,34 @@ def surroundings(block: Block, prefix: np.ndarray, at: np.ndarray, text: np.ndar
     return start, end, mix(span_hashes(prefix, start, end) + (end - start).astype(np.uint64) + (at - start).astype(np.uint64) * np.uint64(1 << 20))
 
 
-def bitmap(hashes: DataFrame) -> np.ndarray:
-    """A bit for each of the column's hashes, in a map of fixed size: what lacks its bit is not among them."""
-    place = F.col(hashes.columns[0]).bitwiseAND((1 << FILTER_BITS) - 1)
-    words = hashes.select(F.shiftright(place, 5).cast("int").alias("word"), F.expr("shiftleft(1L, int(" + hashes.columns[0] + " & 31))").alias("bit"))
-    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    held = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    held[np.asarray(found["word"])] = np.asarray(found["bits"])
+def filter_places(hashes: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The FILTER_PLACES bits of each hash in a filter of size bits, a power of two."""
+    for _ in range(FILTER_PLACES):
+        hashes = mix(hashes)
+        yield hashes & np.uint64(size - 1)
+
+
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """A Bloom filter of a stored column of hashes: what lacks one of its bits is not among them. It grows with their number."""
+    size = 1 << max(16, (FILTER_BITS * hashes.count() - 1).bit_length())
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place in filter_places(np.asarray(batch[0]).view(np.uint64), size):
+                bits = np.uint64(1) << (place & np.uint64(63))
+                yield pa.RecordBatch.from_arrays([pa.array((place >> np.uint64(6)).astype(np.int32)), pa.array(bits.view(np.int64))], names=["word", "bits"])
+
+    found = hashes.mapInArrow(words, "word int, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    held = np.zeros(size >> 6, np.uint64)
+    held[np.asarray(found["word"])] = np.asarray(found["bits"]).view(np.uint64)
     return held
 
 
-def in_bitmap(held: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64((1 << FILTER_BITS) - 1)
-    return (held[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
+def in_filter(held: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    found = np.ones(len(hashes), bool)
+    for place in filter_places(hashes, len(held) << 6):
+        found &= (held[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+    return found
 
 
 def anchor_keys(texts: DataFrame) -> DataFrame:
@@ -118,7 +134,7 @@ def anchor_keys(texts: DataFrame) -> DataFrame:
 
 
 def anchor_rows(texts: DataFrame, keys: np.ndarray) -> DataFrame:
-    """For each anchor whose hash is in the bitmap: its place, its hash and the hash of its surroundings."""
+    """For each anchor whose hash is in the filter: its place, its hash and the hash of its surroundings."""
     wanted = texts.sparkSession.sparkContext.broadcast(keys)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +142,7 @@ def anchor_rows(texts: DataFrame, keys: np.ndarray) -> DataFrame:
             for block in blocks(batch["text"], LOOK_BYTES):
                 prefix = prefix_hashes(block.data)
                 at = anchors(block, prefix)
-                at = at[in_bitmap(wanted.value, core_hashes(prefix, at))]
+                at = at[in_filter(wanted.value, core_hashes(prefix, at))]
                 text = np.searchsorted(block.bounds, at, "right") - 1
                 around = surroundings(block, prefix, at, text)[2]
                 rows = np.asarray(batch["row"])[block.first_row :][text]
@@ -324,7 +340,7 @@ def count_around(pieces: DataFrame) -> DataFrame:
 
 
 def cut_pieces(texts: DataFrame, places: np.ndarray, crowds: np.ndarray) -> DataFrame:
-    """key, around, back and piece: the surroundings of the anchors whose row and place are in a bitmap; crowded if the key is in the other."""
+    """key, around, back and piece: the surroundings of the anchors whose row and place are in a filter; crowded if the key is in the other."""
     wanted = texts.sparkSession.sparkContext.broadcast((places, crowds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -334,14 +350,14 @@ def cut_pieces(texts: DataFrame, places: np.ndarray, crowds: np.ndarray) -> Data
                 at = anchors(block, prefix)
                 text = np.searchsorted(block.bounds, at, "right") - 1
                 rows = np.asarray(batch["row"])[block.first_row :][text]
-                hit = in_bitmap(wanted.value[0], rows.view(np.uint64) ^ ((at - block.bounds[text]) * PLACE_STEP).astype(np.uint64))
+                hit = in_filter(wanted.value[0], rows.view(np.uint64) ^ ((at - block.bounds[text]) * PLACE_STEP).astype(np.uint64))
                 at, text = at[hit], text[hit]
                 start, end, around = surroundings(block, prefix, at, text)
                 key = core_hashes(prefix, at)
                 data = block.data.tobytes()
                 pieces = [data[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(around.view(np.int64)), pa.array((at - start).astype(np.int32)), pa.array(pieces, pa.binary()), pa.array(in_bitmap(wanted.value[1], key))],
+                    [pa.array(key.view(np.int64)), pa.array(around.view(np.int64)), pa.array((at - start).astype(np.int32)), pa.array(pieces, pa.binary()), pa.array(in_filter(wanted.value[1], key))],
                     names=["key", "around", "back", "piece", "crowded"],
                 )
 
@@ -350,13 +366,13 @@ def cut_pieces(texts: DataFrame, places: np.ndarray, crowds: np.ndarray) -> Data
 
 def find_repeats(texts: DataFrame) -> DataFrame:
     """row and its repeated byte ranges, (low, high) pairs in one flat list, for texts (row, text)."""
-    keys = anchor_keys(texts).groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    found = written(anchor_rows(texts, bitmap(keys)))
+    keys = written(anchor_keys(texts).groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+    found = written(anchor_rows(texts, hash_filter(keys)))
     around = found.groupBy("key", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "at")).alias("one"))
     around = written(around.select("key", "around", "n", "one.row", "one.at"))
     mixed = written(around.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1"))
-    places = around.join(mixed, "key").select(F.col("row").bitwiseXOR(F.col("at") * F.lit(PLACE_STEP)).alias("place"))
-    pieces = written(cut_pieces(texts, bitmap(places), bitmap(mixed.where(F.col("kinds") > CROWD).select("key"))))
+    places = written(around.join(mixed, "key").select(F.col("row").bitwiseXOR(F.col("at") * F.lit(PLACE_STEP)).alias("place")))
+    pieces = written(cut_pieces(texts, hash_filter(places), hash_filter(mixed.where(F.col("kinds") > CROWD).select("key"))))
     partly = sort_around(pieces.where("not crowded").drop("crowded")).unionByName(count_around(pieces.where("crowded").drop("crowded")))
     # Surroundings that occur twice are repeated from end to end, as far as they reach within the text.
     whole = around.where("n > 1").select("key", "around", F.lit(-REACH).alias("low"), F.lit(LENGTH).alias("high"))

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from panelscore.sources.store import work_root
+from panelscore.sources.store import work_root, write_and_free
 
 #: Most bytes of one Arrow batch sent to a Python worker, so that long texts stay within its memory.
 ARROW_BATCH_BYTES = 4 << 20
@@ -27,5 +27,5 @@ def small_batches(df: DataFrame) -> DataFrame:
 def written(df: DataFrame) -> DataFrame:
     """As stored, but as a compressed table in the shared folder, for many narrow rows."""
     path = work_root(df.sparkSession, f"table-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    write_and_free(df.write, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,7 +6,9 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelscore.llm import repeated_text
 from panelscore.llm.repeated_text import remove_repeats
@@ -62,3 +64,12 @@ def test_other_columns_stay_and_an_empty_table(docs, no_docs, rows):
     assert found.columns[: len(docs.columns)] == docs.columns and found.where("text is null").count() == 2
     assert {tuple(r) for r in found.select("doc_id", "words", "key").collect()} == {(r[0], r[5], r[7]) for r in rows}
     assert remove_repeats(no_docs).count() == 0
+
+
+def test_the_filter_of_anchors_grows_with_their_number(spark):
+    """However many hashes are wanted, few others pass."""
+    hashes = spark.range(3_000_000).select(F.xxhash64("id").alias("key"))
+    wanted = repeated_text.hash_filter(hashes)
+    inside, others = (np.array(spark.range(start, start + 50_000).select(F.xxhash64("id")).toPandas()).ravel().view(np.uint64) for start in (0, 5_000_000))
+    assert repeated_text.in_filter(wanted, inside).all()
+    assert repeated_text.in_filter(wanted, others).mean() < 0.01

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import csv
+import time
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelscore.operators.keys import conform_schema
 from panelscore.plans.pipeline import PanelInputs, ScoringPlan
+from panelscore.sources.store import FREE_SHUFFLES, written
 from panelscore.sources.tables import SERIES_NOTES_SCHEMA, read_metadata_csv, read_wide_csv
 from tests.builders import GOLDEN_OBS, golden_inputs, panel_raw
 
@@ -54,3 +58,16 @@ def test_exported_lines_keep_their_texts(spark, tmp_path):
     (tmp_path / "b.csv").write_text(' Åland ,"x, y",1e3,.. \n', encoding="utf-8")
     rows = {tuple(r) for r in read_wide_csv(spark, str(tmp_path), n_cols=4).collect()}
     assert rows == {('Country "Name"', "A\\", None, ""), (" Åland ", "x, y", "1e3", ".. ")}
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    folders = list(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+    files = lambda: sum(len(list(Path(folder).rglob("shuffle_*.data"))) for folder in folders)
+    before = files()
+    rows = written(spark.range(100_000).repartition(4).groupBy(F.col("id") % 1000).count())
+    for _ in range(50):
+        if files() <= before:
+            break
+        time.sleep(0.1)
+    assert files() <= before and rows.count() == 1000
+    assert spark.conf.get(FREE_SHUFFLES) == "false"

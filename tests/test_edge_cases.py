@@ -14,6 +14,7 @@ from panelscore.functions.numeric import parse_number
 from panelscore.operators import classify, keys, normalize, ordinal, reshape, score
 from panelscore.plans.pipeline import PanelInputs, ScoringPlan
 from tests.builders import golden_inputs, overrides, panel_raw, series_meta, wide_row
+from panelscore.sources.store import TableStore
 from panelscore.sources.tables import PANEL_RAW_SCHEMA
 
 D = Decimal
@@ -206,3 +207,16 @@ def test_top_k_per_group_limits_before_the_shuffle(spark):
     plan = ScoringPlan(golden_inputs(spark))
     text = _plan_text(spark, analytics.indicator_score_leaders(plan.normalized), view="leaders_check")
     assert "WindowGroupLimit" in text
+
+
+def test_the_long_table_is_stored_without_dealing_its_rows(spark, tmp_path):
+    """Wide rows are dealt instead; each file then holds its year's rows by entity and indicator."""
+    rows = [["Name", f"C{k % 40:02d}", "Indicator", f"I{k // 40}", *[str(k)] * 66] for k in range(400)]
+    wide = reshape.ingest_wide_panel(spark.createDataFrame(rows, PANEL_RAW_SCHEMA))
+    long = reshape.long_panel(reshape.dealt_by_key(wide))
+    keys = ["Country_Code", "Indicator_Code"]
+    stored = TableStore(spark, str(tmp_path)).publish("long", long, partition_by=["Year"], sort_within=keys, dealt=True)
+    assert stored.count() == 400 * 66 and stored.exceptAll(reshape.long_panel(wide)).count() == 0
+    for path in stored.filter("Year = 2000").inputFiles():
+        found = [(r.Country_Code, r.Indicator_Code) for r in spark.read.parquet(path).select(*keys).collect()]
+        assert found == sorted(found)

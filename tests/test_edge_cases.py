@@ -14,6 +14,7 @@ from panelscore.functions.numeric import parse_number
 from panelscore.operators import classify, keys, normalize, ordinal, reshape, score
 from panelscore.plans.pipeline import PanelInputs, ScoringPlan
 from tests.builders import golden_inputs, overrides, panel_raw, series_meta, wide_row
+from panelscore.sources import tables
 from panelscore.sources.store import TableStore
 from panelscore.sources.tables import PANEL_RAW_SCHEMA
 
@@ -220,3 +221,17 @@ def test_the_long_table_is_stored_without_dealing_its_rows(spark, tmp_path):
     for path in stored.filter("Year = 2000").inputFiles():
         found = [(r.Country_Code, r.Indicator_Code) for r in spark.read.parquet(path).select(*keys).collect()]
         assert found == sorted(found)
+
+
+def test_a_task_reads_a_bounded_part_of_the_wide_panel(spark, tmp_path, monkeypatch):
+    """Grouping holds a task's long rows in memory, so large files are read in small parts."""
+    monkeypatch.setattr(tables, "SCAN_BYTES", 50_000)
+    raw = spark.createDataFrame([[f"{k}x{n}" for n in range(70)] for k in range(2000)], PANEL_RAW_SCHEMA)
+    raw.repartition(1).write.option("compression", "none").parquet(str(tmp_path / "panel"))
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        wide = reshape.ingest_wide_panel(tables.read_parquet(spark, str(tmp_path / "panel"), PANEL_RAW_SCHEMA))
+        assert wide.rdd.getNumPartitions() > 10
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

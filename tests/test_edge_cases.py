@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT
 from panelscore.functions.numeric import parse_number
-from panelscore.operators import classify, keys, normalize, ordinal, reshape, score
+from panelscore.operators import analytics, classify, keys, normalize, ordinal, reshape, score
 from panelscore.plans.pipeline import PanelInputs, ScoringPlan
 from tests.builders import golden_inputs, overrides, panel_raw, series_meta, wide_row
 from panelscore.sources import tables
@@ -203,8 +204,6 @@ def test_invalid_options_are_rejected(spark):
 
 
 def test_top_k_per_group_limits_before_the_shuffle(spark):
-    from panelscore.operators import analytics
-
     plan = ScoringPlan(golden_inputs(spark))
     text = _plan_text(spark, analytics.indicator_score_leaders(plan.normalized), view="leaders_check")
     assert "WindowGroupLimit" in text
@@ -235,3 +234,28 @@ def test_a_task_reads_a_bounded_part_of_the_wide_panel(spark, tmp_path, monkeypa
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+LARGE_PANEL_REPORTS = {
+    "indicator_trend_slope": lambda plan: analytics.indicator_trend_slope(plan.long_scored_years),
+}
+
+
+@pytest.mark.parametrize("report", LARGE_PANEL_REPORTS)
+def test_a_larger_panel_is_grouped_by_more_tasks(spark, tmp_path, monkeypatch, report):
+    """Otherwise the memory of one task grows with the panel."""
+    monkeypatch.setattr(tables, "SCAN_BYTES", 50_000)
+    raw = spark.createDataFrame([["Name", f"C{k}", "Indicator", f"I{k % 7}", *[f"{k}.{n}" for n in range(66)]] for k in range(2000)], PANEL_RAW_SCHEMA)
+    raw.repartition(1).write.option("compression", "none").parquet(str(tmp_path / "panel"))
+    scans = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        inputs = golden_inputs(spark)
+        panel = tables.read_parquet(spark, str(tmp_path / "panel"), PANEL_RAW_SCHEMA)
+        plan = ScoringPlan(PanelInputs(panel, inputs.series_meta, inputs.direction_overrides))
+        text = _plan_text(spark, LARGE_PANEL_REPORTS[report](plan), view="large_panel_report")
+        parts = [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", text)]
+        assert parts and min(parts) > 10 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", scans)
+        for name in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+            spark.conf.unset(name)

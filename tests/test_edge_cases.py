@@ -238,6 +238,7 @@ def test_a_task_reads_a_bounded_part_of_the_wide_panel(spark, tmp_path, monkeypa
 
 LARGE_PANEL_REPORTS = {
     "indicator_trend_slope": lambda plan: analytics.indicator_trend_slope(plan.long_scored_years),
+    "latest_value_per_indicator": lambda plan: analytics.latest_value_per_indicator(plan.long),
 }
 
 

@@ -261,3 +261,13 @@ def test_a_larger_panel_is_grouped_by_more_tasks(spark, tmp_path, monkeypatch, r
         spark.conf.set("spark.sql.files.maxPartitionBytes", scans)
         for name in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
             spark.conf.unset(name)
+
+
+def test_positions_take_more_slices_where_shuffles_have_more_partitions(spark):
+    df = spark.range(10).withColumn("g", F.lit(1))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "77")
+    try:
+        text = _plan_text(spark, ordinal.position_within(df, ["g"], [F.col("id").asc()], checkpoint=False), view="sliced")
+        assert re.search(r"rangepartitioning\(.*, 77\)", text)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")

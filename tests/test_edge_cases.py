@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT
 from panelscore.functions.numeric import parse_number
-from panelscore.operators import analytics, classify, gaps, keys, normalize, ordinal, reshape, score
+from panelscore.operators import analytics, changes, classify, gaps, keys, normalize, ordinal, reshape, score
 from panelscore.plans.pipeline import PanelInputs, ScoringPlan
 from tests.builders import golden_inputs, overrides, panel_raw, series_meta, wide_row
 from panelscore.sources import tables
@@ -240,6 +240,7 @@ LARGE_PANEL_REPORTS = {
     "indicator_trend_slope": lambda plan: analytics.indicator_trend_slope(plan.long_scored_years),
     "latest_value_per_indicator": lambda plan: analytics.latest_value_per_indicator(plan.long),
     "fill_panel_gaps": lambda plan: gaps.fill_panel_gaps(plan.long),
+    "explain_score_changes": lambda plan: changes.explain_score_changes(plan.normalized),
 }
 
 

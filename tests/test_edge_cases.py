@@ -240,6 +240,7 @@ LARGE_PANEL_REPORTS = {
     "indicator_trend_slope": lambda plan: analytics.indicator_trend_slope(plan.long_scored_years),
     "latest_value_per_indicator": lambda plan: analytics.latest_value_per_indicator(plan.long),
     "fill_panel_gaps": lambda plan: gaps.fill_panel_gaps(plan.long),
+    "indicator_score_leaders": lambda plan: analytics.indicator_score_leaders(plan.normalized),
     "explain_score_changes": lambda plan: changes.explain_score_changes(plan.normalized),
 }
 

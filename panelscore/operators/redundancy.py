@@ -17,6 +17,8 @@ def indicator_redundancy(normalized: DataFrame, pillars=DEFAULT.pillars, least:
     moments, so scores far from 0 lose no digits.
     """
     rows = normalized.filter(F.col("ESG_Category").isin(*pillars) & F.col("Normalized_Score").isNotNull())
+    # Partitioned by entity-year once, which serves the means as well as the lists.
+    rows = rows.select("Country_Code", "Year", "ESG_Category", "Indicator_Code", "Normalized_Score").repartition("Country_Code", "Year")
     x = rows.groupBy("Country_Code", "Year", "ESG_Category", "Indicator_Code").agg(F.avg(F.col("Normalized_Score").cast("double")).alias("x"))
     lists = x.groupBy("Country_Code", "Year", "ESG_Category").agg(F.array_sort(F.collect_list(F.struct("Indicator_Code", "x"))).alias("scores"))
     one = lists.select("ESG_Category", "scores", F.posexplode("scores").alias("at", "a"))

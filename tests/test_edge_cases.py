@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelscore.config import DEFAULT
 from panelscore.functions.numeric import parse_number
-from panelscore.operators import analytics, changes, classify, gaps, keys, normalize, ordinal, reshape, score
+from panelscore.operators import analytics, changes, classify, gaps, keys, normalize, ordinal, redundancy, reshape, score
 from panelscore.plans.pipeline import PanelInputs, ScoringPlan
 from tests.builders import golden_inputs, overrides, panel_raw, series_meta, wide_row
 from panelscore.sources import tables
@@ -273,3 +273,9 @@ def test_positions_take_more_slices_where_shuffles_have_more_partitions(spark):
         assert re.search(r"rangepartitioning\(.*, 77\)", text)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+
+def test_redundancy_shuffles_the_scores_once(spark):
+    """Once by entity-year, and then only the sums of the indicator pairs."""
+    scores = spark.createDataFrame([("AAA", 2020, "E", "I1", D("1.00"))], "Country_Code string, Year int, ESG_Category string, Indicator_Code string, Normalized_Score decimal(5,2)")
+    assert _plan_text(spark, redundancy.indicator_redundancy(scores), view="redundancy_shuffles").count("hashpartitioning") == 2

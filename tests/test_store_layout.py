@@ -34,3 +34,14 @@ def test_a_new_run_reads_changed_inputs(spark, tmp_path):
 def test_integer_division_is_exact_beyond_double_precision(spark):
     row = spark.range(1).select(trunc_div(F.lit(2**60 + 7), F.lit(1)).alias("a"), trunc_div(F.lit(-7), F.lit(2)).alias("b"), trunc_div(F.lit(1), F.lit(0)).alias("c")).first()
     assert tuple(row) == (2**60 + 7, -3, None)
+
+
+def test_a_larger_number_of_shuffle_partitions_holds_for_stored_tables(spark, tmp_path):
+    """It grows with the panel, so that no task has more to sort."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "40")
+    try:
+        rows = spark.range(4000).selectExpr("id as entity", "2000 as Year")
+        stored = TableStore(spark, str(tmp_path)).publish("wide_year", rows, partition_by=["Year"], sort_within=["entity"])
+        assert len(stored.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions")) and stored.count() == 4000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")

@@ -174,6 +174,8 @@ def test_rank_robustness_equals_plain_ranks(normalized, observations):
             want[k] = (found[0], min(found), max(found))
     got = {(r.Country_Code, r.Year): tuple(r)[2:] for r in ranks.rank_robustness(score.pillar_means(normalized)).collect()}
     assert got == want
+    in_small_blocks = ranks.rank_robustness(score.pillar_means(normalized), block=3).collect()
+    assert {(r.Country_Code, r.Year): tuple(r)[2:] for r in in_small_blocks} == want and len(in_small_blocks) == len(want)
 
 
 def test_redundancy_equals_plain_correlation(normalized, observations, spark):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from panelscore.functions.numeric import trunc_div
 from panelscore.plans.end_to_end import run_scoring_job
 from panelscore.sources.store import TableStore
+from panelscore.sources.tables import storing_tasks
 from tests.builders import golden_inputs
 
 
@@ -17,6 +18,14 @@ def test_a_hot_year_is_written_by_several_tasks(spark, tmp_path):
     assert stored.count() == 40_000 and stored.filter("Year = 2001").count() == 100
 
 
+def test_a_panel_stored_by_year_has_few_files_however_many_tasks_made_its_rows(spark, tmp_path):
+    """Otherwise files, and the tasks that read them, grow with the square of the panel."""
+    rows = spark.range(0, 6000, 1, 60).select(F.col("id").alias("entity"), (F.col("id") % 5 + 2000).alias("Year"))
+    stored = TableStore(spark, str(tmp_path)).publish("long", rows, partition_by=["Year"], sort_within=["entity"], dealt=True)
+    assert len(stored.inputFiles()) <= 5 * storing_tasks(spark) < 5 * 60
+    assert stored.count() == 6000 and stored.exceptAll(rows).count() == 0
+
+
 def test_a_new_run_reads_changed_inputs(spark, tmp_path):
     inputs = golden_inputs(spark)
     paths = [str(tmp_path / name) for name in ("panel_raw", "series_meta", "direction_overrides")]

@@ -41,3 +41,23 @@ def test_peers_equal_a_comparison_of_all_pairs(spark, tile):
 
 def test_no_scores_give_no_peers(spark):
     assert find_peer_countries(spark.createDataFrame([], SCORES), spark.createDataFrame([], ENTITIES)).count() == 0
+
+
+def test_peers_of_many_countries_are_found_without_comparing_all(spark):
+    """Most of the nearest are found, each with its true distance, and equal countries are each other's peers by code."""
+    rng = random.Random(7)
+    x = {}
+    for c in range(1500):
+        own = rng.sample(range(12), rng.choice((1, 2, 5, 6, 7, 8)))
+        x[f"C{c:04}"] = {f"I{i:02}": rng.randrange(0, 10001) / 100 for i in own}
+    x |= {f"D{c:04}": dict(x["C0000"]) for c in range(40)} | {f"A{c:04}": dict(x["C0001"]) for c in range(5)}
+    rows = [(c, i, 2021, "E", v) for c, own in x.items() for i, v in own.items()]
+    entities = spark.createDataFrame([(c, "Country") for c in x], ENTITIES)
+    got = {tuple(r) for r in find_peer_countries(spark.createDataFrame(rows, SCORES), entities, all_pairs=100).collect()}
+    peers, true = {(r[0], *r[2:]) for r in got}, {(r[0], *r[2:]) for r in plain_peers(x, 10)}
+    assert len(peers & true) >= 0.95 * len(true)
+    for code, peer, distance, shared in peers:
+        both = x[code].keys() & x[peer].keys()
+        assert code != peer and shared == len(both) and 2 * shared >= len(x[code])
+        assert distance == pytest.approx(sqrt(sum((x[code][i] - x[peer][i]) ** 2 for i in both) / shared), abs=1e-6)
+    assert {r for r in got if r[0] >= "D"} == {r for r in plain_peers(x, 10) if r[0] >= "D"}

@@ -236,6 +236,23 @@ def test_a_task_reads_a_bounded_part_of_the_wide_panel(spark, tmp_path, monkeypa
             spark.conf.set(name, value)
 
 
+def test_the_rows_of_one_large_row_group_are_shared_out(spark, tmp_path, monkeypatch):
+    """A row group is read by a single task, which would otherwise hold the long rows of all of it."""
+    monkeypatch.setattr(tables, "SCAN_BYTES", 50_000)
+    raw = spark.createDataFrame([["Name", f"C{k}", "Indicator", f"I{k % 7}", *[f"{k}.{n}" for n in range(66)]] for k in range(2000)], PANEL_RAW_SCHEMA)
+    raw.repartition(1).write.option("compression", "none").parquet(str(tmp_path / "panel"))
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        wide = reshape.ingest_wide_panel(tables.read_parquet(spark, str(tmp_path / "panel"), PANEL_RAW_SCHEMA))
+        shares = [r["count"] for r in wide.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(shares) == 2000 and max(shares) < 200
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+        for name in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+            spark.conf.unset(name)
+
+
 LARGE_PANEL_REPORTS = {
     "indicator_trend_slope": lambda plan: analytics.indicator_trend_slope(plan.long_scored_years),
     "latest_value_per_indicator": lambda plan: analytics.latest_value_per_indicator(plan.long),
